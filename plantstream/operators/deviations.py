@@ -10,7 +10,7 @@ shuffle with no join. Thresholds are decided exactly: a reading whose float
 margin is far from zero keeps the float answer, and the few batches holding a
 reading within rounding distance of a threshold (two-reading batches sit
 exactly on mean + 1 sd) are re-decided with integer arithmetic on the exact
-values of the doubles, in a grouped pandas step that only those batches reach.
+values of the doubles, in pandas steps that only those batches reach.
 """
 
 from __future__ import annotations
@@ -58,24 +58,76 @@ def with_batch_stats(readings: DataFrame, *, batch_ms: int) -> DataFrame:
     )
 
 
-def _exact_flags(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact flags for one batch: every double is an integer over a common power of two."""
-    values = pdf["value"].tolist()
-    ratios = [float(x).as_integer_ratio() for x in values]
-    den = max(q for _, q in ratios)
-    ints = [p * (den // q) for p, q in ratios]
-    n = len(ints)
-    s = sum(ints)
-    disc = n * sum(x * x for x in ints) - s * s  # n^2 * variance, scaled by den^2
-    f0, f1, f2 = [], [], []
-    for x in ints:
-        d = n * x - s  # n * (value - mean), scaled by den
-        f0.append(1 if d > 0 else 0)
-        f1.append(1 if d > 0 and d * d > disc else 0)
-        f2.append(1 if d > 0 and d * d > 4 * disc else 0)
-    out = pdf.copy()
-    out["above_mean"], out["above_1sd"], out["above_2sd"] = f0, f1, f2
-    return out
+def _exact_steps():
+    """The three pandas steps of the exact decision, as closures.
+
+    They are built inside a function so that Spark ships their code to the
+    Python workers by value. Every double is an integer over a power of two;
+    a batch's values are brought to its largest power, and the sums
+    ``n``, ``S = sum x`` and ``Q = sum x^2`` are exact Python integers passed
+    between the steps as decimal text. A reading is above the mean plus k sd
+    exactly when ``d = n * x - S > 0`` and ``d^2 > k^2 * (n * Q - S^2)``.
+    """
+    def scaled(values):
+        ratios = [float(x).as_integer_ratio() for x in values]
+        ks = [q.bit_length() - 1 for _, q in ratios]
+        return ratios, ks
+
+    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
+        ratios, ks = scaled(pdf["value"].tolist())
+        k = max(ks)
+        ints = [p << (k - kp) for (p, _), kp in zip(ratios, ks)]
+        return pd.DataFrame({
+            "tag": pdf["tag"].iloc[:1], "batch_us": pdf["batch_us"].iloc[:1],
+            "n": [len(ints)], "k": [k], "s": [str(sum(ints))], "q": [str(sum(x * x for x in ints))],
+        })
+
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = int(pdf["k"].max())
+        s = sum(int(v) << (k - int(kp)) for v, kp in zip(pdf["s"], pdf["k"]))
+        q = sum(int(v) << (2 * (k - int(kp))) for v, kp in zip(pdf["q"], pdf["k"]))
+        return pd.DataFrame({
+            "tag": pdf["tag"].iloc[:1], "batch_us": pdf["batch_us"].iloc[:1],
+            "n": [int(pdf["n"].sum())], "k": [k], "s": [str(s)], "q": [str(q)],
+        })
+
+    def flags(batches):
+        for pdf in batches:
+            ratios, ks = scaled(pdf["value"].tolist())
+            f0, f1, f2 = [], [], []
+            for (p, _), kp, n, k, s, q in zip(ratios, ks, pdf["n"], pdf["k"], pdf["s"], pdf["q"]):
+                s, q, n = int(s), int(q), int(n)
+                d = n * (p << (int(k) - kp)) - s
+                disc = n * q - s * s
+                f0.append(1 if d > 0 else 0)
+                f1.append(1 if d > 0 and d * d > disc else 0)
+                f2.append(1 if d > 0 and d * d > 4 * disc else 0)
+            out = pdf.drop(columns=["n", "k", "s", "q"])
+            out["above_mean"], out["above_1sd"], out["above_2sd"] = f0, f1, f2
+            yield out
+
+    return partial, total, flags
+
+
+# Readings of one unsure batch are summed in up to this many slices before the totals are merged,
+# so a hot tag's batch is spread over tasks.
+EXACT_SLICES = 64
+
+
+def _exact_flags(unsure: DataFrame) -> DataFrame:
+    """Exact flags for the readings of the unsure batches (``tag``, ``batch_us``, ``value``, ...)."""
+    partial, total, flags = _exact_steps()
+    sums = "tag string, batch_us bigint, n bigint, k int, s string, q string"
+    sliced = unsure.withColumn(
+        "_slice", F.pmod(F.xxhash64("ts", "value"), F.lit(EXACT_SLICES))
+    )
+    parts = sliced.select("tag", "batch_us", "_slice", "value").groupBy("tag", "batch_us", "_slice") \
+        .applyInPandas(partial, schema=sums)
+    totals = parts.groupBy("tag", "batch_us").applyInPandas(total, schema=sums)
+    joined = unsure.join(totals, ["tag", "batch_us"], "inner")
+    schema = T.StructType([f for f in joined.schema.fields if f.name not in ("n", "k", "s", "q")]
+                          + [T.StructField(name, T.IntegerType(), False) for name in FLAG_COLUMNS])
+    return joined.mapInPandas(flags, schema=schema)
 
 
 def deviation_flags(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
@@ -107,10 +159,7 @@ def deviation_flags(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
     )
     sure = b.where(F.col("_unsure") == 0).select(*cols, *flags)
     unsure_in = b.where(F.col("_unsure") == 1).select(*cols)
-    schema = T.StructType(list(unsure_in.schema.fields)
-                          + [T.StructField(name, T.IntegerType(), False) for name in FLAG_COLUMNS])
-    unsure = unsure_in.groupBy("tag", "batch_us").applyInPandas(_exact_flags, schema=schema)
-    return sure.unionByName(unsure).drop("batch_us")
+    return sure.unionByName(_exact_flags(unsure_in)).drop("batch_us")
 
 
 def deviation_counts(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,

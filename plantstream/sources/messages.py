@@ -36,71 +36,93 @@ EVENT_SCHEMA = (
     "train string, process_block string, timestamp bigint, value double"
 )
 
-_NUMERIC = "(schema_of_variant({f}) = 'BIGINT' OR schema_of_variant({f}) = 'DOUBLE' " \
-           "OR schema_of_variant({f}) LIKE 'DECIMAL(%')"
+def _is_numeric(f: Column) -> Column:
+    kind = F.schema_of_variant(f)
+    return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL(")
 
 
-def _field(obj: str, key: str) -> str:
-    return f"variant_get({obj}, '$.{key}')"
-
-
-def with_decoded(df: DataFrame, *, value_col: str = "value", mode: str = "drop") -> DataFrame:
-    """Add the eight event columns, ``_valid`` and ``_malformed`` to a frame of raw messages.
-
-    The frame must not already hold columns named like the event fields.
-    """
-    if mode not in ("drop", "fail"):
-        raise ValueError("mode must be 'drop' or 'fail'")
-    text = F.col(value_col)
-    d = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-    ends_with_brace = F.regexp_replace(text, r"[\t\n\r ]+$", "").endswith("}")
-    d = d.withColumn(
-        "_obj",
-        F.when(
-            F.col("_wrapped").isNotNull() & ends_with_brace
-            & F.expr("variant_get(_wrapped, '$[1]') IS NULL")
-            & F.expr("schema_of_variant(variant_get(_wrapped, '$[0]')) LIKE 'OBJECT<%'"),
-            F.expr("variant_get(_wrapped, '$[0]')"),
-        ),
-    )
-    # Malformed: text present but not parseable JSON (as opposed to JSON of the wrong shape).
-    malformed = text.isNotNull() & F.col("_wrapped").isNull()
-    checks: list[Column] = [F.col("_obj").isNotNull()]
+def _decoded_fields(obj: Column) -> list[Column]:
+    """Validity of a parsed object followed by the eight typed fields."""
+    checks: list[Column] = [obj.isNotNull()]
     typed: list[Column] = []
     for key, out, kind in EVENT_FIELDS:
-        f = _field("_obj", key)
+        f = F.variant_get(obj, f"$.{key}", "variant")
         if kind == "string":
-            checks.append(F.expr(f"schema_of_variant({f}) = 'STRING'"))
-            typed.append(F.expr(f"try_variant_get(_obj, '$.{key}', 'string')").alias(out))
+            checks.append(F.schema_of_variant(f) == "STRING")
+            typed.append(F.try_variant_get(obj, f"$.{key}", "string").alias(out))
         elif kind == "number":
-            checks.append(F.expr(_NUMERIC.format(f=f)))
-            typed.append(F.expr(f"try_variant_get(_obj, '$.{key}', 'double')").alias(out))
+            checks.append(_is_numeric(f))
+            typed.append(F.try_variant_get(obj, f"$.{key}", "double").alias(out))
         else:
-            whole = F.expr(f"try_variant_get(_obj, '$.{key}', 'decimal(38,18)')")
-            checks.append(F.expr(_NUMERIC.format(f=f)))
+            whole = F.try_variant_get(obj, f"$.{key}", "decimal(38,18)")
+            checks.append(_is_numeric(f))
             checks.append(whole.isNotNull() & (whole == F.floor(whole))
                           & whole.between(F.lit(-(2 ** 63)).cast("decimal(38,18)"),
                                           F.lit(2 ** 63 - 1).cast("decimal(38,18)")))
-            typed.append(F.expr(f"try_variant_get(_obj, '$.{key}', 'bigint')").alias(out))
+            typed.append(F.try_variant_get(obj, f"$.{key}", "bigint").alias(out))
     valid = F.lit(True)
     for c in checks:
         valid = valid & F.coalesce(c, F.lit(False))
+    return [valid.alias("_valid"), *typed]
+
+
+def decode_frame(messages: DataFrame, *, value_col: str = "value", mode: str = "drop",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns, the text as ``_msg``, ``_malformed``, ``_valid`` and the eight typed fields.
+
+    The text is wrapped in ``[ ]`` before parsing, so trailing text after the
+    object (which the variant parser would ignore) becomes a parse error. The
+    parse, the object and the fields are built in three stacked projections;
+    Catalyst keeps them apart because collapsing them would repeat the parse,
+    so each message is parsed once and every field read from that one variant.
+    """
+    if mode not in ("drop", "fail"):
+        raise ValueError("mode must be 'drop' or 'fail'")
+    text = F.col(value_col)
+    parsed = messages.select(
+        *keep, text.alias("_msg"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_w"),
+        F.rtrim(text, F.lit(" \t\r\n")).endswith("}").alias("_eb"),
+    )
+    w = F.col("_w")
+    first = F.variant_get(w, "$[0]", "variant")
+    malformed = F.col("_msg").isNotNull() & w.isNull()
     if mode == "fail":
-        valid = F.when(malformed, F.raise_error(F.concat(F.lit("malformed sensor message: "), F.substring(text, 1, 200)))
-                       ).otherwise(valid)
-    d = d.select("*", *typed, valid.alias("_valid"), malformed.alias("_malformed"))
-    return d.drop("_wrapped", "_obj")
+        malformed = F.when(
+            malformed, F.raise_error(F.concat(F.lit("malformed sensor message: "), F.substring("_msg", 1, 200)))
+        ).otherwise(F.lit(False))
+    objects = parsed.select(
+        *keep, "_msg", malformed.alias("_malformed"),
+        F.when(w.isNotNull() & F.col("_eb") & F.variant_get(w, "$[1]", "variant").isNull()
+               & F.schema_of_variant(first).startswith("OBJECT<"), first).alias("_o"),
+    )
+    return objects.select(*keep, "_msg", "_malformed", *_decoded_fields(F.col("_o")))
+
+
+def split_decoded(messages: DataFrame, *, value_col: str = "value", mode: str = "drop",
+                  keep: tuple[str, ...] = (), valid: bool = True) -> DataFrame:
+    """The valid (or the invalid) decoded messages.
+
+    The choice runs through a generator over a one-element array, so the
+    optimizer cannot push it below the projections as a filter that would
+    parse every message a second time.
+    """
+    d = decode_frame(messages, value_col=value_col, mode=mode, keep=keep)
+    cols = [*keep, "_msg", *EVENT_COLUMNS]
+    # In fail mode ``_malformed`` raises on the first malformed text; it must be read to take effect.
+    chosen = F.col("_valid") & ~F.col("_malformed") if valid else ~F.col("_valid") | F.col("_malformed")
+    return d.select(F.inline(F.when(chosen, F.array(F.struct(*cols)))))
 
 
 def decode_events(messages: DataFrame, *, value_col: str = "value", mode: str = "drop",
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """The valid messages as typed events (repeats each give a row); ``keep`` adds source columns."""
-    d = with_decoded(messages.select(F.col(value_col).alias("_msg"), *keep), value_col="_msg", mode=mode)
-    return d.where("_valid").select(*EVENT_COLUMNS, *keep)
+    d = split_decoded(messages, value_col=value_col, mode=mode, keep=keep, valid=True)
+    return d.select(*EVENT_COLUMNS, *keep)
 
 
 def rejected_messages(messages: DataFrame, *, value_col: str = "value", mode: str = "drop",
                       columns: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")) -> DataFrame:
     """Quarantine: the messages that decoding drops, with their position in the topic."""
-    d = with_decoded(messages.select(*columns, F.col(value_col).alias("_msg")), value_col="_msg", mode=mode)
-    return d.where(~F.col("_valid")).select(*columns, F.col("_msg").alias(value_col))
+    d = split_decoded(messages, value_col=value_col, mode=mode, keep=columns, valid=False)
+    return d.select(*columns, F.col("_msg").alias(value_col))
