@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantstream import settings
 from plantstream.functions import payloads
 from plantstream.operators import deviations, envelope, readings, series, stats
+from plantstream.plans import outputs
 from plantstream.sources.tables import read_table
 
 EVENTS_TABLE = "sensor_events"
@@ -78,6 +79,27 @@ def history_stats_envelope(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def history_backfill_messages(spark: SparkSession, root: str,
+                              outputs_on: tuple[str, ...] = settings.ALL_OUTPUTS) -> DataFrame:
+    """All five outputs recomputed from the history by event time: ``(topic, window_start, window_end, value)``.
+
+    Points, windows and the 500 ms batches all follow each event's own
+    timestamp, so the result depends only on the table, not on arrival.
+    """
+    return outputs.output_messages(history_readings(spark, root), outputs_on)
+
+
+def history_backfill_job(spark: SparkSession, root: str, output: str,
+                         outputs_on: tuple[str, ...] = settings.ALL_OUTPUTS) -> DataFrame:
+    """Write the backfill to ``output``, one folder of messages per topic, and return what was written.
+
+    The folders are ``output/topic=<topic>/``; rewriting replaces them, so a
+    second run leaves the same rows.
+    """
+    outputs.write_topic_folders(history_backfill_messages(spark, root, outputs_on), output)
+    return outputs.read_topic_folders(spark, output)
+
+
 # DuckDB statements stating the same results over the tables registered as views under their
 # names; the tests compare the jobs above with them.
 _HISTORY_READINGS_CTE = """

@@ -105,3 +105,13 @@ def per_tag_messages(readings: DataFrame, outputs: tuple[str, ...] = settings.LI
         for p, _, _ in output_payloads(readings, outputs, **durations)
     ]
     return reduce(DataFrame.unionByName, frames)
+
+
+def write_topic_folders(messages: DataFrame, output: str) -> None:
+    """Write ``(topic, window_start, window_end, value)`` rows as one parquet folder per topic."""
+    messages.write.mode("overwrite").partitionBy("topic").parquet(output)
+
+
+def read_topic_folders(spark, output: str) -> DataFrame:
+    """The rows written by :func:`write_topic_folders`, columns in their usual order."""
+    return spark.read.parquet(output).select("topic", "window_start", "window_end", "value")
