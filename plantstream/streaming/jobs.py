@@ -412,3 +412,24 @@ def arrival_marker(spark: SparkSession) -> DataFrame:
            "timestamp": None}
     df = spark.createDataFrame([row], KAFKA_RECORD_SCHEMA)
     return df.withColumn("timestamp", F.timestamp_millis(F.lit(END_MARKER_MS)))
+
+
+def start_live_job(spark: SparkSession, *, bootstrap: str = settings.KAFKA_BOOTSTRAP,
+                   outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, per_tag: bool = False,
+                   checkpoint: str | None = None, **durations):
+    """The plant stream job on a live cluster: sensor topic in, one topic per chosen output out.
+
+    Records are decoded and validated, windowed by arrival, and each output's
+    messages are published to its own topic. The checkpoint defaults to a new
+    folder under ``spark.checkpoint.dir``; pass the same one to resume.
+    """
+    records = kafka_records(spark, bootstrap=bootstrap)
+    build = stream_job_per_tag if per_tag else stream_job_messages
+    ckpt = checkpoint or f"{job_folder(spark, 'plant-stream-job')}/checkpoint"
+    return publish_kafka(build(records, outputs, **durations), ckpt, bootstrap=bootstrap)
+
+
+def preview(stream: DataFrame, rows: int = 5):
+    """Print up to ``rows`` rows of every micro-batch to the console, for watching a stream."""
+    return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+            .outputMode("append").start())

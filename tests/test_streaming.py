@@ -12,6 +12,7 @@ from frames import assert_same_rows, spark_frame
 from plantstream.operators import readings, stats
 from plantstream.plans import messages as message_jobs
 from plantstream.plans import streams
+from plantstream.streaming import jobs
 
 FILES = 4
 
@@ -95,3 +96,14 @@ def test_topic_messages_from_records_table(spark, sf001):
     msgs = message_jobs.topic_per_tag_messages(spark, sf001)
     assert set(msgs.columns) == {"topic", "window_start", "window_end", "tag", "value"}
     assert all(json.loads(r.value)["tag"] == r.tag for r in msgs.limit(200).collect())
+
+
+def test_preview_runs_over_every_batch(spark, scratch):
+    folder = _land([_made_up_events().head(20)], f"{scratch}/events")
+    stream = jobs.file_stream(spark, folder, spark.read.parquet(folder).schema)
+    q = jobs.preview(stream.select("tag_name", "value"), rows=5)
+    q.processAllAvailable()
+    progress = q.recentProgress
+    q.stop()
+    assert q.exception() is None
+    assert sum(p["numInputRows"] for p in progress) == 20
