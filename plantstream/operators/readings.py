@@ -20,12 +20,14 @@ def finite(col: str | F.Column) -> F.Column:
 
 
 def keyed_readings(events: DataFrame, *, tag_col: str = "tag_name",
-                   time_col: str = "timestamp_ms", value_col: str = "value") -> DataFrame:
+                   time_col: str = "timestamp_ms", value_col: str = "value",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Narrow an event history to usable readings, timed by event time.
 
     Drops rows without a tag or time and rows whose value is null, NaN or
     infinite; everything else, exact repeats included, is kept. Tags are kept
-    exactly as stored. Only the three source columns are read from the scan.
+    exactly as stored. Only the three source columns (and ``keep``) are read
+    from the scan.
     """
     return (
         events
@@ -35,6 +37,7 @@ def keyed_readings(events: DataFrame, *, tag_col: str = "tag_name",
             F.col(time_col).cast("bigint").alias("timestamp"),
             F.timestamp_millis(F.col(time_col)).alias("ts"),
             F.col(value_col).cast("double").alias("value"),
+            *keep,
         )
     )
 

@@ -7,6 +7,7 @@ the result as a DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantstream import settings
 from plantstream.functions import payloads
@@ -79,6 +80,25 @@ def history_stats_envelope(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def history_arrival_lag(spark: SparkSession, root: str,
+                        lateness_ms: int = settings.EVENT_LATENESS_MS) -> DataFrame:
+    """Per tag, how late its readings arrive: ``(tag, count, min_lag_ms, mean_lag_ms, max_lag_ms, beyond_lateness)``.
+
+    The lag is arrival time (in whole milliseconds, truncated) minus event time, over the usable
+    readings; ``beyond_lateness`` counts readings arriving more than
+    ``lateness_ms`` after their event time, which a stream watermark of that
+    length would drop. One grouped aggregation with a map-side partial step.
+    """
+    events = read_table(spark, root, EVENTS_TABLE)
+    usable = readings.keyed_readings(events.withColumn("_arrival_ms", F.unix_millis("arrival_ts")),
+                                     keep=("_arrival_ms",))
+    lag = F.col("_arrival_ms") - F.col("timestamp")
+    return usable.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("count"), F.min(lag).alias("min_lag_ms"), F.avg(lag).alias("mean_lag_ms"),
+        F.max(lag).alias("max_lag_ms"), F.sum((lag > F.lit(lateness_ms)).cast("bigint")).alias("beyond_lateness"),
+    )
+
+
 def history_backfill_messages(spark: SparkSession, root: str,
                               outputs_on: tuple[str, ...] = settings.ALL_OUTPUTS) -> DataFrame:
     """All five outputs recomputed from the history by event time: ``(topic, window_start, window_end, value)``.
@@ -118,6 +138,16 @@ SELECT tag, count(*)::BIGINT AS count, avg(value) AS mean,
        max(value) AS max, min(value) AS min
 FROM readings GROUP BY tag"""
 
+ARRIVAL_LAG_SQL = """
+WITH r AS (
+    SELECT tag_name AS tag, (epoch_us(arrival_ts) // 1000) - timestamp_ms AS lag
+    FROM sensor_events
+    WHERE tag_name IS NOT NULL AND timestamp_ms IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+)
+SELECT tag, count(*)::BIGINT AS count, min(lag) AS min_lag_ms, avg(lag) AS mean_lag_ms, max(lag) AS max_lag_ms,
+       sum(CASE WHEN lag > 21600000 THEN 1 ELSE 0 END)::BIGINT AS beyond_lateness
+FROM r GROUP BY tag"""
+
 BATCH_BASELINE_SQL = f"""
 WITH {_HISTORY_READINGS_CTE}
 SELECT tag, make_timestamp(("timestamp" // 500) * 500 * 1000) AS batch_start, count(*)::BIGINT AS count,

@@ -11,6 +11,7 @@ SERIES_SLIDE_MS = 1_000
 STATS_WINDOW_MS = 120_000       # deviation counts and summary statistics
 STATS_SLIDE_MS = 2_000
 LONG_STATS_WINDOW_MS = 1_800_000  # alternative window of the summary statistics
+EVENT_LATENESS_MS = 6 * 3_600_000  # allowed lateness of event-time windows over the history
 
 # Topic names: the input topic and the five output topics.
 SENSOR_TOPIC = "sensor-topic"

@@ -43,7 +43,7 @@ KAFKA_RECORD_SCHEMA = T.StructType([
 # Allowed lateness of arrival-time windows: records of one partition arrive in order.
 ARRIVAL_LATENESS_MS = 60_000
 # Allowed lateness of event-time windows over the history: covers readings hours late.
-EVENT_LATENESS_MS = 6 * 3_600_000
+EVENT_LATENESS_MS = settings.EVENT_LATENESS_MS
 
 
 # Event time of the end-of-input marker: far past any reading.

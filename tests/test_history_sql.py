@@ -10,6 +10,7 @@ from plantstream.plans import history, observations
 CASES = [
     ("keyed_readings", history.history_readings, history.KEYED_READINGS_SQL, "sensor_events"),
     ("tag_statistics", history.history_tag_statistics, history.TAG_STATISTICS_SQL, "sensor_events"),
+    ("arrival_lag", history.history_arrival_lag, history.ARRIVAL_LAG_SQL, "sensor_events"),
     ("batch_baseline", history.history_batch_baseline, history.BATCH_BASELINE_SQL, "sensor_events"),
     ("baseline_join", history.history_baseline_join, history.BASELINE_JOIN_SQL, "sensor_events"),
     ("windowed_series", history.history_windowed_series, history.WINDOWED_SERIES_SQL, "sensor_events"),
