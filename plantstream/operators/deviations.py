@@ -5,18 +5,18 @@ Each reading is compared with the statistics of its own tag's tumbling batch
 ``value > mean + k * stdev`` (population stdev), for k = 0, 1, 2. Only the
 flags are windowed; the baseline is the batch.
 
-The batch statistics come from an analytic window over ``(tag, batch)``, one
-shuffle with no join. Thresholds are decided exactly: a reading whose float
-margin is far from zero keeps the float answer, and the few batches holding a
-reading within rounding distance of a threshold (two-reading batches sit
-exactly on mean + 1 sd) are re-decided with integer arithmetic on the exact
-values of the doubles, in pandas steps that only those batches reach.
+The batch statistics are a grouped aggregate joined back to the readings on
+``(tag, batch)``. Thresholds are decided exactly: a reading whose float
+margin is far from zero keeps the float answer, and the few readings within
+rounding distance of a threshold (two-reading batches, which sit exactly on
+mean + 1 sd, are settled by rule) are re-decided with integer arithmetic on
+the exact values of the doubles, in pandas steps that only their batches reach.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,22 +39,32 @@ def baseline_join(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS) ->
     )
 
 
-def with_batch_stats(readings: DataFrame, *, batch_ms: int) -> DataFrame:
-    bucket = floor_to(micros("ts"), batch_ms * 1000)
-    w = Window.partitionBy("tag", "batch_us")
+def batch_stats(readings: DataFrame, *, batch_ms: int) -> DataFrame:
+    """One row per tag and batch: ``batch_us`` and the batch's count, mean, max, min and population stdev."""
     v = F.col("value")
+    stats = readings.groupBy("tag", floor_to(micros("ts"), batch_ms * 1000).alias("batch_us")).agg(
+        F.count(v).alias("batch_count"), F.avg(v).alias("batch_mean"), F.max(v).alias("batch_max"),
+        F.min(v).alias("batch_min"), F.stddev_pop(v).alias("batch_stdev"),
+    )
+    return stats.withColumn(
+        "batch_stdev",
+        F.when(F.col("batch_max") == F.col("batch_min"), F.lit(0.0)).otherwise(F.col("batch_stdev")),
+    )
+
+
+def with_batch_stats(readings: DataFrame, *, batch_ms: int) -> DataFrame:
+    """Every reading with ``batch_us``, ``batch_start`` and its batch's statistics.
+
+    The statistics are a grouped aggregate (partial sums on the map side, one
+    small row per batch) joined back on ``(tag, batch_us)``. A batch holding a
+    large share of all readings (a sensor stuck on one timestamp) is then a
+    skewed join key that adaptive execution splits over tasks, where an
+    analytic window would hold it in one.
+    """
+    r = readings.withColumn("batch_us", floor_to(micros("ts"), batch_ms * 1000))
     return (
-        readings
-        .withColumn("batch_us", bucket)
+        r.join(batch_stats(readings, batch_ms=batch_ms), ["tag", "batch_us"], "inner")
         .withColumn("batch_start", ts_from_micros(F.col("batch_us")))
-        .withColumn("batch_count", F.count(v).over(w))
-        .withColumn("batch_mean", F.avg(v).over(w))
-        .withColumn("batch_max", F.max(v).over(w))
-        .withColumn("batch_min", F.min(v).over(w))
-        .withColumn(
-            "batch_stdev",
-            F.when(F.col("batch_max") == F.col("batch_min"), F.lit(0.0)).otherwise(F.stddev_pop(v).over(w)),
-        )
     )
 
 
@@ -109,57 +119,74 @@ def _exact_steps():
     return partial, total, flags
 
 
-# Readings of one unsure batch are summed in up to this many slices before the totals are merged,
+# Readings of one batch are summed in up to this many slices before the totals are merged,
 # so a hot tag's batch is spread over tasks.
 EXACT_SLICES = 64
 
 
-def _exact_flags(unsure: DataFrame) -> DataFrame:
-    """Exact flags for the readings of the unsure batches (``tag``, ``batch_us``, ``value``, ...)."""
+def _exact_flags(near: DataFrame, readings: DataFrame, *, batch_ms: int) -> DataFrame:
+    """Exact flags of the ``near`` readings (``tag``, ``batch_us``, ``value``, ...).
+
+    The exact sums are taken over every reading of the batches that hold a
+    near reading; only those batches' readings reach Python (a semi-join
+    against their few keys), summed in slices so that no batch is summed in
+    one task.
+    """
     partial, total, flags = _exact_steps()
     sums = "tag string, batch_us bigint, n bigint, k int, s string, q string"
-    sliced = unsure.withColumn(
-        "_slice", F.pmod(F.xxhash64("ts", "value"), F.lit(EXACT_SLICES))
-    )
-    parts = sliced.select("tag", "batch_us", "_slice", "value").groupBy("tag", "batch_us", "_slice") \
-        .applyInPandas(partial, schema=sums)
+    keys = near.select("tag", "batch_us").distinct()
+    members = readings.withColumn("batch_us", floor_to(micros("ts"), batch_ms * 1000)) \
+        .join(keys, ["tag", "batch_us"], "left_semi")
+    sliced = members.select("tag", "batch_us", "value",
+                            F.pmod(F.xxhash64("ts", "value"), F.lit(EXACT_SLICES)).alias("_slice"))
+    parts = sliced.groupBy("tag", "batch_us", "_slice").applyInPandas(partial, schema=sums)
     totals = parts.groupBy("tag", "batch_us").applyInPandas(total, schema=sums)
-    joined = unsure.join(totals, ["tag", "batch_us"], "inner")
+    joined = near.join(totals, ["tag", "batch_us"], "inner")
     schema = T.StructType([f for f in joined.schema.fields if f.name not in ("n", "k", "s", "q")]
                           + [T.StructField(name, T.IntegerType(), False) for name in FLAG_COLUMNS])
     return joined.mapInPandas(flags, schema=schema)
 
 
+def _margins():
+    """Per flag: the float margin to its threshold; and the batch's constant and two-reading cases."""
+    margin = F.col("value") - F.col("batch_mean")
+    constant = F.col("batch_max") == F.col("batch_min")
+    # Two unequal readings: the larger is above the mean and exactly at mean + 1 sd.
+    pair = (F.col("batch_count") == 2) & ~constant
+    return [margin - F.lit(float(k)) * F.col("batch_stdev") for k in range(3)], constant, pair
+
+
+def with_near(b: DataFrame) -> DataFrame:
+    """Add ``_near``: the reading lies within rounding distance of a threshold the rules do not settle."""
+    margins, constant, pair = _margins()
+    tol = F.lit(BORDER_TOLERANCE) * F.greatest(F.abs(F.col("batch_max")), F.abs(F.col("batch_min")))
+    near = F.lit(False)
+    for m in margins:
+        near = near | (~constant & ~pair & (F.abs(m) <= tol))
+    return b.withColumn("_near", near)
+
+
 def deviation_flags(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
                     keep: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Each reading with ``batch_start`` and its three 0/1 flags.
 
-    ``keep`` names extra reading columns to carry through (``ts`` is always kept).
+    ``keep`` names extra reading columns to carry through (``ts`` is always
+    kept). A reading whose float margin to every threshold exceeds the
+    rounding tolerance keeps the float answer; only the readings within that
+    distance of a threshold are re-decided exactly.
     """
-    b = with_batch_stats(readings, batch_ms=batch_ms)
-    margin = F.col("value") - F.col("batch_mean")
-    sd = F.col("batch_stdev")
-    tol = F.lit(BORDER_TOLERANCE) * F.greatest(F.abs(F.col("batch_max")), F.abs(F.col("batch_min")))
-    constant = F.col("batch_max") == F.col("batch_min")
-    # Two unequal readings: the larger is above the mean and exactly at mean + 1 sd.
-    pair = (F.col("batch_count") == 2) & ~constant
+    margins, constant, pair = _margins()
     flags = []
-    near = F.lit(False)
-    for k, name in enumerate(FLAG_COLUMNS):
-        m = margin - F.lit(float(k)) * sd
+    for k, (m, name) in enumerate(zip(margins, FLAG_COLUMNS)):
         pair_flag = (F.col("value") == F.col("batch_max")).cast("int") if k == 0 else F.lit(0)
         flags.append(
             F.when(constant, F.lit(0)).when(pair, pair_flag).when(m > 0, F.lit(1)).otherwise(F.lit(0)).alias(name)
         )
-        near = near | (~constant & ~pair & (F.abs(m) <= tol))
-    carried = ["tag", *keep, "ts", "value", "batch_us", "batch_start"]
-    cols = list(dict.fromkeys(carried))
-    b = b.withColumn("_near", near).withColumn(
-        "_unsure", F.max(F.col("_near").cast("int")).over(Window.partitionBy("tag", "batch_us"))
-    )
-    sure = b.where(F.col("_unsure") == 0).select(*cols, *flags)
-    unsure_in = b.where(F.col("_unsure") == 1).select(*cols)
-    return sure.unionByName(_exact_flags(unsure_in)).drop("batch_us")
+    cols = list(dict.fromkeys(["tag", *keep, "ts", "value", "batch_us", "batch_start"]))
+    b = with_near(with_batch_stats(readings, batch_ms=batch_ms))
+    sure = b.where(~F.col("_near")).select(*cols, *flags)
+    near = b.where("_near").select(*cols)
+    return sure.unionByName(_exact_flags(near, readings, batch_ms=batch_ms)).drop("batch_us")
 
 
 def deviation_counts(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
