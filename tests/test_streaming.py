@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import os
 import time
 
@@ -63,6 +64,16 @@ def _records(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _same(x, y) -> bool:
+    if isinstance(x, dict) and isinstance(y, dict):
+        return x.keys() == y.keys() and all(_same(x[k], y[k]) for k in x)
+    if isinstance(x, list) and isinstance(y, list):
+        return len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    return x == y
+
+
 def test_stream_job_restart_equals_one_run(spark, scratch):
     recs = _records(_made_up_events())
     parts = [part for _, part in recs.groupby(recs.index * FILES // len(recs))]
@@ -73,9 +84,13 @@ def test_stream_job_restart_equals_one_run(spark, scratch):
         time.sleep(0.2)
     q.stop()
     resumed = streams.stream_job(spark, folder, f"{scratch}/two", files_per_trigger=1)
-    a = sorted((r.topic, r.window_start, r.value) for r in one_run.collect())
-    b = sorted((r.topic, r.window_start, r.value) for r in resumed.collect())
-    assert a and a == b
+    # Micro-batch boundaries change the order in which float partials merge, so messages are
+    # compared after parsing, numbers within 1e-9 relative.
+    a = {(r.topic, r.window_start): json.loads(r.value) for r in one_run.collect()}
+    b = {(r.topic, r.window_start): json.loads(r.value) for r in resumed.collect()}
+    assert a and a.keys() == b.keys()
+    for key in a:
+        assert _same(a[key], b[key]), key
 
 
 def test_kafka_source_text_and_ingest(spark, scratch):
