@@ -71,3 +71,41 @@ def tag_from_path(spark: SparkSession, root: str) -> DataFrame:
 TAG_FROM_PATH_SQL = """
 SELECT file_path, replace(regexp_replace(file_path, '^.*/', ''), '.csv', '') AS tag
 FROM (SELECT DISTINCT file_path FROM tag_file_lines)"""
+
+
+def _pair_corr_sql(x: str, y: str, same: bool) -> str:
+    if same:
+        return "any_value(1.0)"
+    return (f"CASE WHEN min({x}) = max({x}) OR min({y}) = max({y}) THEN NULL "
+            f"ELSE greatest(-1.0, least(1.0, corr({x}, {y}))) END")
+
+
+def _named_correlation_sql(columns: tuple[str, ...]) -> str:
+    """One SELECT per ordered pair of ``columns`` over the rows with no null or NaN in any of them."""
+    kept = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c}::DOUBLE)" for c in columns)
+    pairs = [
+        f"SELECT '{a}' AS col_i, '{b}' AS col_j, {_pair_corr_sql(f'{a}::DOUBLE', f'{b}::DOUBLE', a == b)} AS corr "
+        f"FROM lineitem WHERE {kept}"
+        for a in columns for b in columns
+    ]
+    return "\nUNION ALL\n".join(pairs)
+
+
+# DuckDB statement of the correlation of the four line-item measures, one row per ordered pair.
+NAMED_COLUMN_CORRELATION_SQL = _named_correlation_sql(LINEITEM_MEASURES)
+
+# DuckDB statement of the correlation of every pair of embedding positions, over the rows whose
+# embedding has the most common length and no null or NaN element.
+ARRAY_COLUMN_CORRELATION_SQL = f"""
+WITH good AS (
+    SELECT embedding FROM embeddings
+    WHERE embedding IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x::DOUBLE))) = 0
+),
+d AS (SELECT len(embedding) AS n FROM good GROUP BY 1 ORDER BY count(*) DESC, n DESC LIMIT 1),
+obs AS (SELECT embedding FROM good WHERE len(embedding) = (SELECT n FROM d)),
+cells AS (
+    SELECT i::INT AS i, j::INT AS j, embedding[i + 1]::DOUBLE AS x, embedding[j + 1]::DOUBLE AS y
+    FROM obs, range((SELECT n FROM d)) a(i), range((SELECT n FROM d)) b(j)
+)
+SELECT i, j, CASE WHEN i = j THEN 1.0 ELSE {_pair_corr_sql("x", "y", False)} END AS corr
+FROM cells GROUP BY i, j"""

@@ -145,3 +145,13 @@ def test_tagged_folder_scan(spark, scratch):
 def test_tag_from_path_sql(spark, sf001):
     assert_same_rows(spark_frame(observations.tag_from_path(spark, sf001)),
                      duck_frame(observations.TAG_FROM_PATH_SQL, sf001, ("tag_file_lines",)))
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+@pytest.mark.parametrize("name,job,sql,table", [
+    ("named", observations.named_column_correlation, observations.NAMED_COLUMN_CORRELATION_SQL, "lineitem"),
+    ("array", observations.array_column_correlation, observations.ARRAY_COLUMN_CORRELATION_SQL, "embeddings"),
+])
+def test_correlation_sql(spark, request, scale, name, job, sql, table):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(spark_frame(job(spark, root)), duck_frame(sql, root, (table,)), rel=0.0, abs_=1e-8)
