@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from plantstream import settings
 from plantstream.functions import payloads
-from plantstream.operators import readings, series
+from plantstream.operators import envelope, readings, series
 from plantstream.plans import history
 from plantstream.plans import messages as message_jobs
 from plantstream.sources import messages as decoding
@@ -97,3 +97,15 @@ def test_backfill_writes_topic_folders(spark, sf001, scratch):
     assert again == rows
     env = {(r.window_start, r.value) for r in history.history_stats_envelope(spark, sf001).collect()}
     assert {(w, v) for t, w, v in rows if t == settings.SUMMARY_STATS_TOPIC} == env
+
+
+def test_gap_fill_across_chunks(spark):
+    slide = 2000
+    n = 3 * envelope.GAP_CHUNK + 5
+    # Made-up payloads: two windows far apart, one inside, so the gaps span several chunks.
+    starts = [0, envelope.GAP_CHUNK * slide, (n - 1) * slide]
+    rows = [("t", EPOCH + timedelta(milliseconds=s), '{"x":1}') for s in starts]
+    p = spark.createDataFrame(rows, "tag string, window_start timestamp, payload string")
+    got = {_ms(r.window_start): r.value for r in envelope.envelopes(p, size_ms=4000, slide_ms=slide).collect()}
+    assert sorted(got) == [k * slide for k in range(n)]
+    assert {k for k, v in got.items() if v != "[]"} == set(starts)
