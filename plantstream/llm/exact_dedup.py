@@ -18,7 +18,6 @@ from plantstream.sources.tables import read_table
 
 #: Bytes of the first digit, and how many times wider each next digit is.
 FIRST_BYTES, WIDER = 64, 64
-RESULTS = ("keep_id", "group_size", "kept")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -28,50 +27,39 @@ def ascii_lower(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, letters, letters.lower()))
 
 
-def mark_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", columns: list[str] | None = None
-) -> DataFrame:
-    """Each row with the id of the copy that stays (keep_id), the number of copies and whether it stays.
+def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(doc, keep_id, group_size, kept) for each row: doc holds the row's columns, whatever their names.
 
-    Texts are equal if they are identical after lower-casing A to Z; null counts as empty. The row
-    with the largest id stays; of rows that repeat this id, one. columns names the input columns to
-    return, all by default; those called like a result are left out. An empty table gives no rows.
+    keep_id is the id of the copy that stays, group_size the number of copies. Texts are equal if they
+    are identical after lower-casing A to Z; null counts as empty. The row with the largest id stays;
+    of rows that repeat this id, one. An empty table gives no rows.
     """
-    carried = [c for c in columns or docs.columns if c.lower() not in RESULTS]
     text = F.coalesce(F.col(text_column), F.lit(""))
     head = F.substring(F.encode(ascii_lower(F.substring(text, 1, FIRST_BYTES)), "UTF-8"), 1, FIRST_BYTES)
     digit = F.struct(F.octet_length(text).alias("size"), head.alias("head")).alias("digit")
-    doc = F.struct(*carried).alias("doc")
+    dealt = docs.select(F.struct("*").alias("doc"), digit)
+    doc_id, text = (F.col("doc").getField(name) for name in (id_column, text_column))
 
-    shared = checkpointed(docs.select(digit).groupBy("digit").count().where("count > 1").select("digit"))
-    alone = docs.select(doc, F.col(id_column).alias("id"), digit).join(shared, "digit", "left_anti")
+    shared = checkpointed(dealt.groupBy("digit").count().where("count > 1").select("digit"))
+    alone = dealt.join(shared, "digit", "left_anti")
+    found = [alone.select("doc", doc_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))]
     rows = checkpointed(
-        docs.select(doc, F.col(id_column).alias("id"), text.alias("text"), digit)
-        .join(shared, "digit", "left_semi")
-        .select(
-            "doc", "id", F.monotonically_increasing_id().alias("row"),
-            F.encode(ascii_lower(F.col("text")), "UTF-8").alias("bytes"),
-            F.octet_length("text").cast("long").alias("group"),
-        )
-    )
-    found = [alone.select("doc.*", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-                          F.lit(True).alias("kept"))]
+        dealt.join(shared, "digit", "left_semi")
+        .select("doc", F.monotonically_increasing_id().alias("row"), F.col("digit.size").cast("long").alias("group")))
     offset, width = 0, FIRST_BYTES * WIDER
     while not rows.isEmpty():
-        rows = rows.withColumn("digit", F.substring("bytes", offset + 1, width))
+        data = F.encode(ascii_lower(F.coalesce(text, F.lit(""))), "UTF-8")
+        rows = rows.withColumn("digit", F.substring(data, offset + 1, width))
         groups = rows.groupBy("group", "digit").agg(
-            F.min("row").alias("next"), F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("copies"))
+            F.min("row").alias("next"), F.max(F.struct(doc_id.alias("id"), "row")).alias("keep"), F.count("*").alias("copies"))
         offset, width = offset + width, width * WIDER
-        ended = (F.col("copies") == 1) | (F.octet_length("bytes") <= offset)
+        ended = (F.col("copies") == 1) | (F.coalesce(F.octet_length(text), F.lit(0)) <= offset)
         split = checkpointed(
-            rows.join(groups, ["group", "digit"])
-            .select("doc", "id", "row", F.when(~ended, F.col("bytes")).alias("bytes"), F.col("next").alias("group"),
-                    "keep", "copies")
-        )
-        found.append(split.where("bytes is null").select(
-            "doc.*", F.col("keep.id").alias("keep_id"), F.col("copies").alias("group_size"),
+            rows.join(groups, ["group", "digit"]).select("doc", "row", F.col("next").alias("group"), "keep", "copies", ended.alias("ended")))
+        found.append(split.where("ended").select(
+            "doc", F.col("keep.id").alias("keep_id"), F.col("copies").alias("group_size"),
             (F.col("row") == F.col("keep.row")).alias("kept")))
-        rows = split.where("bytes is not null").select("doc", "id", "row", "bytes", "group")
+        rows = split.where("not ended").select("doc", "row", "group")
     return reduce(DataFrame.unionAll, found)
 
 
@@ -79,8 +67,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the documents are exact copies, and which copy stays."""
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256).alias("text_sha256"))
-    return mark_copies(docs, columns=["doc_id", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return mark_copies(docs).select("doc.doc_id", "keep_id", "group_size", "kept", "doc.text_sha256")
 
 
 #: The same result in DuckDB, for the documents table.
