@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
-import numpy as np
-
 #: Words that a worker remembers at most; then it forgets all and starts again.
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 _WORD_AHEAD = re.compile(r"(?= \S)")
-_OTHER_BLANK = re.compile(r" (?!\S)")
+_OTHER_BLANK = re.compile(r"[ \n](?!\S)")
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,38 +50,50 @@ class Encoder:
         )
         self.by_word = self.keeps_blanks or bool(drops_blanks)
         self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = self.first if not self.keeps_blanks else {}
+        self.later: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
-
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = list(words.difference(known))
-        known.update(zip(new, self._whole([before + word for word in new])))
+        return [array("I", one.ids).tobytes() for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The parts that are encoded separately: the first word, then each later one without its blank."""
+        if not self.by_word or any(token in text for token in self.special):
+            return None
+        if not self.keeps_blanks:
+            # Upper and lower case have the same ids, and so has any white space.
+            return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        if _OTHER_BLANK.search(text):
+            first, *later = _WORD_AHEAD.split(text)
+            return [first, *(word[1:] for word in later)]
+        return text.replace("\n", " \n").split(" ")
+
+    def _known(self, known: dict[str, bytes], words: list[str], blank: str) -> list[bytes]:
+        """The ids of each word; new words are encoded once and remembered."""
+        found = list(map(known.get, words))
+        new = list({word for word, ids in zip(words, found) if ids is None})
+        if new:
+            # A line break stands for itself, not behind a blank.
+            known.update(zip(new, self._whole([word if word[:1] == "\n" else blank + word for word in new])))
+            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.first) + len(self.later) > REMEMBERED:
             self.first.clear()
             self.later.clear()
-        parts: list[list[str] | None] = []
-        for text in texts:
-            if not self.by_word or any(token in text for token in self.special):
-                parts.append(None)
-            elif self.keeps_blanks and _OTHER_BLANK.search(text):
-                first, *later = _WORD_AHEAD.split(text)
-                parts.append([first, *(word[1:] for word in later)])
-            else:
-                parts.append(text.split(" "))
+        parts = [self._words(text) for text in texts]
         split = [words for words in parts if words is not None]
-        self._learn(self.first, {words[0] for words in split}, "")
-        self._learn(self.later, set().union(*(words[1:] for words in split)), " " if self.keeps_blanks else "")
+        first = iter(self._known(self.first, [words[0] for words in split], ""))
+        later = self._known(self.later, list(chain.from_iterable(words[1:] for words in split)), " " if self.keeps_blanks else "")
         whole = iter(self._whole([text for text, words in zip(texts, parts) if words is None]))
-        return [
-            next(whole) if words is None
-            else self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
-            for words in parts
-        ]
+        out, at = [], 0
+        for words in parts:
+            if words is None:
+                out.append(next(whole))
+            else:
+                out.append(next(first) + b"".join(later[at : at + len(words) - 1]))
+                at += len(words) - 1
+        return out
 
 
 @lru_cache(maxsize=2)
