@@ -25,6 +25,8 @@ from plantstream.llm.words import NOT_SPACE, Words, hashed, phrases, words_of
 from plantstream.sources.tables import read_table
 
 WINDOW_WORDS = 13
+#: Words of a window that an automaton holds; where they occur, the others are compared.
+OPENING_WORDS = 4
 #: Bytes of text in a shard, unless one document has more, and shards for each part of the hash space.
 SHARD_BYTES, SHARDS_PER_PART = 2 << 20, 4
 
@@ -76,22 +78,27 @@ class Shard:
         wanted = again | elsewhere
         if not wanted.any():
             return covered[:-1] > 0
-        # Each distinct word is a letter; the range of surrogates has none.
-        _, letter = np.unique(self.hashes, return_inverse=True)
-        letter = letter % 0x10F000 + 1
-        text = (letter + 0x800 * (letter >= 0xD800)).astype("<u4").tobytes().decode("utf-32-le")
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        place = np.full(len(self.distinct), -1)
+        # Each distinct word is two letters from alphabets of their own, so that nodes have few branches.
+        names, word = np.unique(self.hashes, return_inverse=True)
+        base = int(len(names) ** 0.5) + 1
+        text = np.column_stack([word // base + 1, word % base + base + 2]).astype("<u4").tobytes().decode("utf-32-le")
+        place = np.empty(len(self.distinct), np.int64)
         place[self.window] = self.start
-        for number in np.flatnonzero(wanted).tolist():
-            automaton.add_word(text[place[number] : place[number] + self.size], number)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        length = 2 * min(self.size, OPENING_WORDS)
+        for first in (2 * place[wanted]).tolist():
+            automaton.add_word(text[first : first + length])
         automaton.make_automaton()
-        found = np.fromiter((x for pair in automaton.iter(text) for x in pair), np.int64).reshape(-1, 2)
-        start, number = found[:, 0] - self.size + 1, found[:, 1]
-        # Matches that run over the end of a document are none.
+        start = np.fromiter((last for last, _ in automaton.iter(text)), np.int64) // 2 - length // 2 + 1
+        # Openings that run over the end of a document, or go on in other words, are none.
         at = np.searchsorted(self.start, start)
-        inside = (at < len(self.start)) & (self.start[np.minimum(at, len(self.start) - 1)] == start)
-        start, number, at = start[inside], number[inside], at[inside]
+        at = at[(at < len(self.start)) & (self.start[np.minimum(at, len(self.start) - 1)] == start)]
+        at = at[wanted[self.window[at]]]
+        start, number = self.start[at], self.window[at]
+        same = np.ones(len(at), bool)
+        for k in range(self.size):
+            same &= word[start + k] == word[place[number] + k]
+        start, number, at = start[same], number[same], at[same]
         later = elsewhere[number] | (self.doc[at] > self.first[number])
         np.add.at(covered, start[later], 1)
         np.add.at(covered, start[later] + self.size, -1)
