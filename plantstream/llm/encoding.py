@@ -11,7 +11,8 @@ from itertools import chain
 from pathlib import Path
 
 #: Words that a worker remembers at most; then it forgets all and starts again.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
+_MARKS = (".", ",")
 _WORD_AHEAD = re.compile(r"(?= \S)")
 _OTHER_BLANK = re.compile(r"[ \n](?!\S)")
 
@@ -49,6 +50,7 @@ class Encoder:
             and not any(step["type"] in ("Prepend", "Strip") for step in (rules["normalizer"] or {}).get("normalizers", []))
         )
         self.by_word = self.keeps_blanks or bool(drops_blanks)
+        self.marks = dict(zip(_MARKS, self._whole(list(_MARKS))))
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
@@ -70,10 +72,14 @@ class Encoder:
     def _known(self, known: dict[str, bytes], words: list[str], blank: str) -> list[bytes]:
         """The ids of each word; new words are encoded once and remembered."""
         found = list(map(known.get, words))
-        new = list({word for word, ids in zip(words, found) if ids is None})
+        new = {word for word, ids in zip(words, found) if ids is None}
         if new:
+            # A stop or comma after a letter is a token of its own, so the word before it is enough.
+            marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()]
+            plain = list(new.difference(marked).union(word[:-1] for word in marked).difference(known))
             # A line break stands for itself, not behind a blank.
-            known.update(zip(new, self._whole([word if word[:1] == "\n" else blank + word for word in new])))
+            known.update(zip(plain, self._whole([word if word[:1] == "\n" else blank + word for word in plain])))
+            known.update([(word, known[word[:-1]] + self.marks[word[-1]]) for word in marked])
             found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
         return found
 
