@@ -3,9 +3,9 @@
 The matrix is computed by Spark ML's ``Correlation.corr``, a distributed
 aggregation whose per-task state is one d x d block; only the finished d x d
 matrix reaches the driver. The observations are first centred on their
-column means (one ``Summarizer`` pass that also yields each column's minimum
-and maximum), which keeps the sums of products accurate when a column's
-spread is small against its mean.
+column means and divided by their columns' ranges (one ``Summarizer`` pass
+yields both), which keeps the sums of products accurate when a column's
+spread is small, against its mean or by itself.
 
 Rules: the diagonal is 1.0; off the diagonal a pair is NULL when either
 column is constant over all observations (its minimum equals its maximum);
@@ -33,11 +33,12 @@ def _pearson_entries(vectors: DataFrame, col: str = "features") -> tuple[list[li
     if n < 2:
         raise ValueError(f"the correlation needs at least two observations, got {n}")
     means = summary["mean"].toArray().tolist()
+    spreads = [float(hi - lo) or 1.0 for lo, hi in zip(summary["min"].toArray(), summary["max"].toArray())]
     constant = [lo == hi for lo, hi in zip(summary["min"].toArray(), summary["max"].toArray())]
     d = len(means)
-    mean_arr = F.array(*[F.lit(float(m)) for m in means])
+    mean_arr, spread_arr = (F.array(*[F.lit(float(x)) for x in xs]) for xs in (means, spreads))
     centred = v.select(
-        array_to_vector(F.transform(vector_to_array(F.col("v")), lambda x, i: x - mean_arr[i])).alias("c")
+        array_to_vector(F.transform(vector_to_array(F.col("v")), lambda x, i: (x - mean_arr[i]) / spread_arr[i])).alias("c")
     )
     m = Correlation.corr(centred, "c", "pearson").first()[0].toArray()
     out: list[list[float | None]] = []

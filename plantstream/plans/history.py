@@ -14,6 +14,7 @@ from plantstream.functions import payloads
 from plantstream.operators import deviations, envelope, readings, series, stats
 from plantstream.plans import outputs
 from plantstream.sources.tables import read_table
+from plantstream.streaming.jobs import job_folder
 
 EVENTS_TABLE = "sensor_events"
 
@@ -109,13 +110,14 @@ def history_backfill_messages(spark: SparkSession, root: str,
     return outputs.output_messages(history_readings(spark, root), outputs_on)
 
 
-def history_backfill_job(spark: SparkSession, root: str, output: str,
+def history_backfill_job(spark: SparkSession, root: str, output: str | None = None,
                          outputs_on: tuple[str, ...] = settings.ALL_OUTPUTS) -> DataFrame:
     """Write the backfill to ``output``, one folder of messages per topic, and return what was written.
 
     The folders are ``output/topic=<topic>/``; rewriting replaces them, so a
-    second run leaves the same rows.
+    second run leaves the same rows. Without ``output`` they are written to a new job folder.
     """
+    output = output or job_folder(spark, "backfill")
     outputs.write_topic_folders(history_backfill_messages(spark, root, outputs_on), output)
     return outputs.read_topic_folders(spark, output)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plantstream.operators import correlation
 from plantstream.sources import csvlines
 from plantstream.sources.tables import read_table
+from plantstream.streaming.jobs import job_folder
 
 LINES_TABLE = "observation_lines"
 TAG_LINES_TABLE = "tag_file_lines"
@@ -41,13 +42,14 @@ def correlation_job(spark: SparkSession, root: str, *, strict: bool = False,
                     output: str | None = None) -> DataFrame:
     """The correlator: ``(row_index, line)``, one comma-separated text line per matrix row.
 
-    With ``output`` the lines are also written there as text, in row order
+    The lines are written to ``output``, or to a new job folder, as text in row order
     (the matrix is d lines, so one file is written).
     """
+    output = output or job_folder(spark, "correlation")
     lines = correlation.matrix_lines(correlation_matrix(spark, root, strict=strict))
-    if output is not None:
-        lines.orderBy("row_index").select("line").coalesce(1).write.mode("overwrite").text(output)
-    return lines
+    lines.orderBy("row_index").select("line").coalesce(1).write.mode("overwrite").text(output)
+    written = spark.read.text(output, wholetext=True)
+    return written.select(F.posexplode(F.split(F.rtrim(F.col("value"), F.lit("\n")), "\n")).alias("row_index", "line"))
 
 
 def named_column_correlation(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Headerless numeric CSV and per-tag ``timestamp,value`` files, parsed with Spark built-ins.
 
 The wide CSV holds one observation per line, columns known by position only.
-A line is sound when, after trimming every cell of characters up to U+0020
-and dropping trailing empty cells, each cell is a decimal number and the
+A line is sound when, after dropping trailing commas and trimming every cell
+of characters up to U+0020, each cell is a decimal number and the
 line has the common width ``d`` (the most frequent cell count among lines
 whose cells all parse). Unsound lines go to a quarantine; in strict mode
 the first one stops the job.
@@ -24,10 +24,13 @@ _BLANKS = r"[\x00-\x20]"
 
 
 def normalized_line(line: Column) -> Column:
-    """The line with blanks around every comma and at both ends removed, and trailing commas dropped."""
-    squeezed = F.regexp_replace(line, rf"{_BLANKS}*,{_BLANKS}*", ",")
-    trimmed = F.regexp_replace(squeezed, rf"^{_BLANKS}+|{_BLANKS}+$", "")
-    return F.regexp_replace(trimmed, r",+$", "")
+    """The line without its trailing commas, and without blanks around every other comma and at both ends.
+
+    A carriage return is part of the line's end; a last cell of blanks is a cell.
+    """
+    whole = F.regexp_replace(line, r",*\r?$", "")
+    squeezed = F.regexp_replace(whole, rf"{_BLANKS}*,{_BLANKS}*", ",")
+    return F.regexp_replace(squeezed, rf"^{_BLANKS}+|{_BLANKS}+$", "")
 
 
 def with_cells(lines: DataFrame, *, line_col: str = "line") -> DataFrame:

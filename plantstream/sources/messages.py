@@ -56,6 +56,9 @@ def _decoded_fields(obj: Column) -> list[Column]:
         else:
             whole = F.try_variant_get(obj, f"$.{key}", "decimal(38,18)")
             checks.append(_is_numeric(f))
+            # A decimal may have more places than fit above.
+            checks.append(~(F.schema_of_variant(f).startswith("DECIMAL(")
+                            & F.try_variant_get(obj, f"$.{key}", "string").rlike(r"\.0*[1-9]")))
             checks.append(whole.isNotNull() & (whole == F.floor(whole))
                           & whole.between(F.lit(-(2 ** 63)).cast("decimal(38,18)"),
                                           F.lit(2 ** 63 - 1).cast("decimal(38,18)")))
@@ -86,6 +89,10 @@ def decode_frame(messages: DataFrame, *, value_col: str = "value", mode: str = "
     )
     w = F.col("_w")
     first = F.variant_get(w, "$[0]", "variant")
+    # A bracket in the text may close the array early, and the parser ignores what follows; as a
+    # member of an object, such a text is an error.
+    whole = ~F.col("_msg").contains("]") | F.try_parse_json(
+        F.concat(F.lit('{"m":'), F.col("_msg"), F.lit("}"))).isNotNull()
     malformed = F.col("_msg").isNotNull() & w.isNull()
     if mode == "fail":
         malformed = F.when(
@@ -93,7 +100,7 @@ def decode_frame(messages: DataFrame, *, value_col: str = "value", mode: str = "
         ).otherwise(F.lit(False))
     objects = parsed.select(
         *keep, "_msg", malformed.alias("_malformed"),
-        F.when(w.isNotNull() & F.col("_eb") & F.variant_get(w, "$[1]", "variant").isNull()
+        F.when(w.isNotNull() & F.col("_eb") & whole & F.variant_get(w, "$[1]", "variant").isNull()
                & F.schema_of_variant(first).startswith("OBJECT<"), first).alias("_o"),
     )
     return objects.select(*keep, "_msg", "_malformed", *_decoded_fields(F.col("_o")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duck_frame, spark_frame
-from plantstream.plans import history, observations
+from plantstream.plans import history, observations, upkeep
 
 CASES = [
     ("keyed_readings", history.history_readings, history.KEYED_READINGS_SQL, "sensor_events"),
@@ -18,6 +18,8 @@ CASES = [
     ("standardized_series", history.history_standardized_series, history.STANDARDIZED_SERIES_SQL,
      "sensor_events"),
     ("summary_stats", history.history_summary_stats, history.SUMMARY_STATS_SQL, "sensor_events"),
+    ("clean_history", upkeep.clean_history_job, upkeep.CLEAN_HISTORY_SQL, "sensor_events"),
+    ("range_check", upkeep.range_check, upkeep.RANGE_CHECK_SQL, "sensor_events,tag_ranges"),
     ("tag_from_path", observations.tag_from_path, observations.TAG_FROM_PATH_SQL, "tag_file_lines"),
 ]
 
@@ -27,7 +29,7 @@ CASES = [
 def test_matches_sql(spark, request, scale, name, job, sql, table):
     root = request.getfixturevalue(scale)
     actual = spark_frame(job(spark, root))
-    expected = duck_frame(sql, root, (table,))
+    expected = duck_frame(sql, root, tuple(table.split(",")))
     assert len(expected) > 0
     # z-scores of nearly constant windows lose digits to cancellation in any float method, so
     # they are held to 1e-9 of the readings' magnitude (about 1e4 here), not to 1e-9 flat.
