@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from plantstream import settings
 from plantstream.functions.payloads import deviations_json, series_json, stats_json
 from plantstream.operators.deviations import FLAG_COLUMNS
+from plantstream.operators.readings import arrival_readings as timed_by_arrival
 from plantstream.operators.readings import finite
 from plantstream.operators.series import scale_series_values
 from plantstream.operators.stats import STATS_COLUMNS, merge_partials
@@ -306,6 +307,28 @@ def ingest_batches(events_out: str, quarantine_out: str):
     return write
 
 
+READING_SCHEMA = "tag string, timestamp bigint, ts timestamp, value double"
+
+
+def topic_readings(records: DataFrame, *, topic: str = settings.SENSOR_TOPIC) -> DataFrame:
+    """The readings of the valid records of ``topic``, timed by arrival."""
+    text = records.where(F.col("topic") == topic).select(
+        F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias("value"))
+    return timed_by_arrival(split_decoded(text, keep=("kafka_ts",)))
+
+
+def store_batches(stream: DataFrame, folder: str, checkpoint: str, *, available_now: bool = True):
+    """Start storing a stream, each micro-batch once.
+
+    A batch replayed after a failure overwrites the folder of its earlier attempt.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def start_ingest(records: DataFrame, events_out: str, quarantine_out: str, checkpoint: str, *,
                  topic: str = settings.SENSOR_TOPIC, available_now: bool = True):
     """Start the ingest job: valid events to ``events_out``, invalid records to ``quarantine_out``."""
@@ -406,14 +429,6 @@ def stream_job_per_tag(records: DataFrame, outputs: tuple[str, ...] = settings.L
     return out
 
 
-def arrival_marker(spark: SparkSession) -> DataFrame:
-    """A topic record whose arrival time lies past every window: the end of a replayed topic."""
-    row = {"key": None, "value": None, "topic": settings.SENSOR_TOPIC, "partition": None, "offset": None,
-           "timestamp": None}
-    df = spark.createDataFrame([row], KAFKA_RECORD_SCHEMA)
-    return df.withColumn("timestamp", F.timestamp_millis(F.lit(END_MARKER_MS)))
-
-
 def start_live_job(spark: SparkSession, *, bootstrap: str = settings.KAFKA_BOOTSTRAP,
                    outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, per_tag: bool = False,
                    checkpoint: str | None = None, **durations):

@@ -10,9 +10,11 @@ import time
 import pandas as pd
 
 from frames import assert_same_rows, spark_frame
+from plantstream import settings
 from plantstream.operators import readings, stats
 from plantstream.plans import messages as message_jobs
 from plantstream.plans import streams
+from plantstream.plans.outputs import output_messages
 from plantstream.streaming import jobs
 
 FILES = 4
@@ -44,11 +46,16 @@ def _made_up_events() -> pd.DataFrame:
     return pdf.sort_values("arrival_ts", kind="stable").reset_index(drop=True)
 
 
-def test_history_stream_equals_batch(spark, scratch):
+def test_history_replay_loses_nothing(spark, scratch):
+    """Tags landed one after the other, a reading from the far future, and data behind a finished replay."""
     pdf = _made_up_events()
-    folder = _land([part for _, part in pdf.groupby(pdf.index * FILES // len(pdf))], f"{scratch}/events")
-    streamed = streams.history_stream_job(spark, folder, f"{scratch}/job", "stats", files_per_trigger=1)
-    batch = stats.summary_stats(readings.keyed_readings(spark.read.parquet(folder)))
+    pdf.loc[0, "timestamp_ms"] += 10 * 3_600_000
+    parts = [part for _, part in pdf.groupby("tag_name")]
+    folder = _land(parts[:2], f"{scratch}/events")
+    streams.history_replay_job(spark, folder, f"{scratch}/job", "stats", files_per_trigger=1)
+    parts[2].to_parquet(f"{folder}/part-late.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+    streamed = streams.history_replay_job(spark, folder, f"{scratch}/job", "stats", files_per_trigger=1)
+    batch = stats.summary_stats(readings.keyed_readings(spark.createDataFrame(pdf)))
     assert_same_rows(spark_frame(streamed), spark_frame(batch))
 
 
@@ -87,6 +94,10 @@ def test_stream_job_restart_equals_one_run(spark, scratch):
     # Micro-batch boundaries change the order in which float partials merge, so messages are
     # compared after parsing, numbers within 1e-9 relative.
     a = {(r.topic, r.window_start): json.loads(r.value) for r in one_run.collect()}
+    raw = {r.window_start: json.loads(r.value) for r in output_messages(
+        jobs.topic_readings(spark.read.parquet(folder)), ("raw",)).collect()}
+    assert {start: value for (topic, start), value in a.items() if topic == settings.OUTPUT_TOPICS["raw"]} == raw
+    assert [] in raw.values()
     b = {(r.topic, r.window_start): json.loads(r.value) for r in resumed.collect()}
     assert a and a.keys() == b.keys()
     for key in a:
