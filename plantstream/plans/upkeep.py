@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from plantstream.operators.readings import keyed_readings
 from plantstream.plans.history import EVENTS_TABLE, history_deviation_counts, history_readings
 from plantstream.plans.messages import MESSAGES_TABLE
-from plantstream.sources.messages import decode_frame
+from plantstream.sources.messages import EVENT_COLUMNS, decode_events, decode_frame
 from plantstream.sources.tables import read_table
 from plantstream.streaming.jobs import job_folder
 
 HOT_TAGS = 5
+HOUR_MS = 3_600_000
 
 
 def clean_history_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -74,6 +75,38 @@ def redelivered_records(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("_valid"), F.col("offsets") - 1).otherwise(0)).cast("bigint").alias("resent"))
 
 
+def events_once_per_offset(spark: SparkSession, root: str) -> DataFrame:
+    """The valid events with each topic offset once; ``resent`` marks those that a smaller offset already held."""
+    place = ("topic", "kafka_partition", "kafka_offset")
+    once = read_table(spark, root, MESSAGES_TABLE).groupBy(*place).agg(F.min(F.struct("msg_key", "value")).alias("sent"))
+    first = F.min("kafka_offset").over(Window.partitionBy("topic", "kafka_partition", "sent"))
+    marked = once.select(*place, "sent.value", (F.col("kafka_offset") > first).alias("resent"))
+    return decode_events(marked, keep=(*place, "resent")).select(*place, *EVENT_COLUMNS, "resent")
+
+
+def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and hour: its readings, against its median hour, and the longest time without one (ms).
+
+    The hours are those in which any tag has a reading; a tag's silent hours
+    are included. Their number is that of the hours covered, so one row holds them.
+    """
+    hour = F.col("timestamp") - F.pmod("timestamp", F.lit(HOUR_MS))
+    timed = history_readings(spark, root).select("tag", "timestamp", hour.alias("hour"))
+    before = F.lag("timestamp").over(Window.partitionBy("tag", "hour").orderBy("timestamp"))
+    counts = timed.withColumn("gap", F.col("timestamp") - F.coalesce(before, "hour")).groupBy("tag", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.greatest(F.max("gap"), F.first("hour") + HOUR_MS - F.max("timestamp")).alias("longest_gap_ms"))
+    hours = timed.agg(F.collect_set("hour").alias("hours"))
+    every = timed.select("tag").distinct().crossJoin(F.broadcast(hours)).select("tag", F.explode("hours").alias("hour"))
+    usual = F.median("readings").over(Window.partitionBy("tag"))
+    return (
+        every.join(counts, ["tag", "hour"], "left").na.fill({"readings": 0, "longest_gap_ms": HOUR_MS})
+        .withColumn("usual", usual)
+        .select("tag", F.timestamp_millis("hour").alias("hour_start"), "readings", "usual",
+                F.try_divide(F.col("readings"), F.col("usual")).alias("coverage"), "longest_gap_ms")
+    )
+
+
 # DuckDB statements of the same results over the tables registered as views under their names.
 CLEAN_HISTORY_SQL = """
 SELECT tag_name AS tag, timestamp_ms AS "timestamp", value, arrival_ts
@@ -86,3 +119,19 @@ SELECT tag_name AS tag, timestamp_ms AS "timestamp", value, unit, range_low, ran
 FROM sensor_events JOIN tag_ranges USING (tag_name)
 WHERE timestamp_ms IS NOT NULL AND value IS NOT NULL AND isfinite(value)
   AND ((NOT isnan(range_low) AND value < range_low) OR (NOT isnan(range_high) AND value > range_high))"""
+
+TAG_COVERAGE_SQL = """
+WITH r AS (
+    SELECT tag_name AS tag, timestamp_ms AS t, timestamp_ms // 3600000 * 3600000 AS h FROM sensor_events
+    WHERE tag_name IS NOT NULL AND timestamp_ms IS NOT NULL AND value IS NOT NULL AND isfinite(value)
+),
+g AS (SELECT tag, h, t, t - coalesce(lag(t) OVER (PARTITION BY tag, h ORDER BY t), h) AS gap FROM r),
+c AS (SELECT tag, h, count(*) AS n, greatest(max(gap), h + 3600000 - max(t)) AS longest FROM g GROUP BY tag, h),
+e AS (
+    SELECT tag, h, coalesce(n, 0)::BIGINT AS n, coalesce(longest, 3600000)::BIGINT AS longest
+    FROM (SELECT DISTINCT tag FROM r) CROSS JOIN (SELECT DISTINCT h FROM r) LEFT JOIN c USING (tag, h)
+),
+u AS (SELECT *, median(n) OVER (PARTITION BY tag) AS usual FROM e)
+SELECT tag, make_timestamp(h * 1000) AS hour_start, n AS readings, usual::DOUBLE AS usual,
+       CASE WHEN usual <> 0 THEN n / usual END AS coverage, longest AS longest_gap_ms
+FROM u"""

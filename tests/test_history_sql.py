@@ -19,6 +19,7 @@ CASES = [
      "sensor_events"),
     ("summary_stats", history.history_summary_stats, history.SUMMARY_STATS_SQL, "sensor_events"),
     ("clean_history", upkeep.clean_history_job, upkeep.CLEAN_HISTORY_SQL, "sensor_events"),
+    ("tag_coverage", upkeep.tag_coverage, upkeep.TAG_COVERAGE_SQL, "sensor_events"),
     ("range_check", upkeep.range_check, upkeep.RANGE_CHECK_SQL, "sensor_events,tag_ranges"),
     ("tag_from_path", observations.tag_from_path, observations.TAG_FROM_PATH_SQL, "tag_file_lines"),
 ]

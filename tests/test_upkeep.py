@@ -31,6 +31,10 @@ def test_redelivered_records(spark, request, scale):
             seen.add(event)
         want.add((*place, records[place], len(sent), records[place] - len(sent), again))
     assert {tuple(row) for row in upkeep.redelivered_records(spark, root).collect()} == want
+    once = upkeep.events_once_per_offset(spark, root)
+    resent = {(row[0], row[1]): row[2] for row in once.groupBy("topic", "kafka_partition").agg(F.sum(F.col("resent").cast("int"))).collect()}
+    assert resent == {row[:2]: row[-1] for row in want}
+    assert once.count() == sum(event[1] in valid for sent in offsets.values() for event in sent.values())
 
 
 def test_hot_tags(spark, sf001):
