@@ -9,7 +9,7 @@ at a multiple of ``b``; a window of length ``size`` starts at every multiple of
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -34,12 +34,24 @@ def check_window(size_ms: int, slide_ms: int) -> int:
     return size_ms // slide_ms
 
 
-def window_starts(bucket_us: Column, size_ms: int, slide_ms: int) -> Column:
-    """Array of the starts (µs) of every sliding window that holds slide bucket ``bucket_us``.
+def by_window(buckets: DataFrame, size_ms: int, slide_ms: int, *columns: str | Column) -> GroupedData:
+    """``columns`` of every slide bucket, grouped by ``tag`` and the start ``window_us`` of each window holding it.
 
-    ``bucket_us`` must already be a multiple of the slide. Each bucket lies in
-    exactly ``size / slide`` windows.
+    ``buckets`` has one row per ``tag`` and ``bucket_us``, a multiple of the
+    slide. A bucket lies in ``size / slide`` windows, which start in its own
+    stretch of one window size or in the stretch before. So two copies of it
+    are shuffled, and the windows of a stretch are put together where they arrive.
     """
     check_window(size_ms, slide_ms)
-    size_us, slide_us = size_ms * 1000, slide_ms * 1000
-    return F.sequence(bucket_us - F.lit(size_us - slide_us), bucket_us, F.lit(slide_us))
+    size, slide = size_ms * 1000, slide_ms * 1000
+    bucket, own = F.col("bucket_us"), floor_to(F.col("bucket_us"), size)
+    # All windows that hold a stretch's last bucket start within the stretch.
+    stretches = F.when(bucket - own == size - slide, F.array(own)).otherwise(F.array(own, own - size))
+    # Rows multiply behind this shuffle. A given number keeps adaptive execution from merging its small partitions.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = buckets.withColumn("stretch_us", F.explode(stretches)).repartition(tasks, "tag", "stretch_us")
+    first = F.greatest(F.col("stretch_us"), bucket - (size - slide))
+    last = F.least(F.col("stretch_us") + (size - slide), bucket)
+    return dealt.select(
+        "tag", "stretch_us", F.explode(F.sequence(first, last, F.lit(slide))).alias("window_us"), *columns,
+    ).groupBy("tag", "stretch_us", "window_us")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantstream import settings
-from plantstream.functions.timecols import floor_to, micros, ts_from_micros, window_starts
+from plantstream.functions.timecols import by_window, floor_to, micros, ts_from_micros
 from plantstream.operators.stats import with_window_bounds
 
 FLAG_COLUMNS = ("above_mean", "above_1sd", "above_2sd")
@@ -87,9 +87,10 @@ def _exact_steps():
         ratios, ks = scaled(pdf["value"].tolist())
         k = max(ks)
         ints = [p << (k - kp) for (p, _), kp in zip(ratios, ks)]
+        copies = pdf["copies"].tolist()
         return pd.DataFrame({
-            "tag": pdf["tag"].iloc[:1], "batch_us": pdf["batch_us"].iloc[:1],
-            "n": [len(ints)], "k": [k], "s": [str(sum(ints))], "q": [str(sum(x * x for x in ints))],
+            "tag": pdf["tag"].iloc[:1], "batch_us": pdf["batch_us"].iloc[:1], "n": [sum(copies)], "k": [k],
+            "s": [str(sum(c * x for c, x in zip(copies, ints)))], "q": [str(sum(c * x * x for c, x in zip(copies, ints)))],
         })
 
     def total(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -119,7 +120,7 @@ def _exact_steps():
     return partial, total, flags
 
 
-# Readings of one batch are summed in up to this many slices before the totals are merged,
+# Distinct values of one batch are summed in up to this many slices before the totals are merged,
 # so a hot tag's batch is spread over tasks.
 EXACT_SLICES = 64
 
@@ -128,17 +129,18 @@ def _exact_flags(near: DataFrame, readings: DataFrame, *, batch_ms: int) -> Data
     """Exact flags of the ``near`` readings (``tag``, ``batch_us``, ``value``, ...).
 
     The exact sums are taken over every reading of the batches that hold a
-    near reading; only those batches' readings reach Python (a semi-join
-    against their few keys), summed in slices so that no batch is summed in
-    one task.
+    near reading (a semi-join against their few keys). Only their distinct
+    values reach Python, with the number of copies of each, so a sensor stuck
+    on a few values costs little; they are summed in slices, so that no batch
+    is summed in one task.
     """
     partial, total, flags = _exact_steps()
     sums = "tag string, batch_us bigint, n bigint, k int, s string, q string"
     keys = near.select("tag", "batch_us").distinct()
     members = readings.withColumn("batch_us", floor_to(micros("ts"), batch_ms * 1000)) \
         .join(keys, ["tag", "batch_us"], "left_semi")
-    sliced = members.select("tag", "batch_us", "value",
-                            F.pmod(F.xxhash64("ts", "value"), F.lit(EXACT_SLICES)).alias("_slice"))
+    values = members.groupBy("tag", "batch_us", "value").agg(F.count("*").alias("copies"))
+    sliced = values.withColumn("_slice", F.pmod(F.xxhash64("value"), F.lit(EXACT_SLICES)))
     parts = sliced.groupBy("tag", "batch_us", "_slice").applyInPandas(partial, schema=sums)
     totals = parts.groupBy("tag", "batch_us").applyInPandas(total, schema=sums)
     joined = near.join(totals, ["tag", "batch_us"], "inner")
@@ -202,13 +204,6 @@ def deviation_counts(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
         f.groupBy("tag", floor_to(micros("ts"), slide_ms * 1000).alias("bucket_us"))
         .agg(*[F.sum(c).alias(c) for c in FLAG_COLUMNS])
     )
-    w = (
-        per_bucket.select(
-            "tag",
-            F.explode(window_starts(F.col("bucket_us"), size_ms, slide_ms)).alias("window_us"),
-            *FLAG_COLUMNS,
-        )
-        .groupBy("tag", "window_us")
-        .agg(*[F.sum(c).cast("bigint").alias(c) for c in FLAG_COLUMNS])
-    )
+    w = by_window(per_bucket, size_ms, slide_ms, *FLAG_COLUMNS).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in FLAG_COLUMNS])
     return with_window_bounds(w, size_ms).select("tag", "window_start", "window_end", *FLAG_COLUMNS)

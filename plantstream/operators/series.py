@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstream import settings
-from plantstream.functions.timecols import floor_to, micros, window_starts
+from plantstream.functions.timecols import by_window, floor_to, micros
 from plantstream.operators.stats import bucket_partials, merge_partials, with_window_bounds
 
 POINT = "struct<timestamp:bigint,value:double>"
@@ -39,15 +39,8 @@ def windowed_series(readings: DataFrame, *, size_ms: int = settings.SERIES_WINDO
         F.min("timestamp").alias("_tmin"),
         F.max("timestamp").alias("_tmax"),
     )
-    w = (
-        per_bucket.select(
-            "tag",
-            F.explode(window_starts(F.col("bucket_us"), size_ms, slide_ms)).alias("window_us"),
-            F.struct("bucket_us", "pts", "n", "mean", "m2", "max", "min", "_tmin", "_tmax").alias("b"),
-        )
-        .groupBy("tag", "window_us")
-        .agg(F.sort_array(F.collect_list("b")).alias("parts"))
-    )
+    b = F.struct("bucket_us", "pts", "n", "mean", "m2", "max", "min", "_tmin", "_tmax").alias("b")
+    w = by_window(per_bucket, size_ms, slide_ms, b).agg(F.sort_array(F.collect_list("b")).alias("parts"))
     # Concatenating the bucket arrays in bucket order is already sorted when every point's own
     # timestamp lies in its bucket (event-time windows); otherwise the window's array is sorted once.
     flat = F.flatten(F.transform(F.col("parts"), lambda b: b["pts"]))
@@ -69,14 +62,9 @@ def windowed_series(readings: DataFrame, *, size_ms: int = settings.SERIES_WINDO
 def _window_stats_by_bucket(readings: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
     """``(tag, bucket_us, window_us, mean, stdev, max, min)`` for every window holding each bucket."""
     b = bucket_partials(readings, slide_ms)
+    p = F.struct("bucket_us", "n", "mean", "m2", "max", "min").alias("p")
     w = (
-        b.select(
-            "tag",
-            F.explode(window_starts(F.col("bucket_us"), size_ms, slide_ms)).alias("window_us"),
-            F.struct("bucket_us", "n", "mean", "m2", "max", "min").alias("p"),
-        )
-        .groupBy("tag", "window_us")
-        .agg(F.collect_list("p").alias("parts"))
+        by_window(b, size_ms, slide_ms, p).agg(F.collect_list("p").alias("parts"))
         .withColumn("buckets", F.transform(F.col("parts"), lambda p: p["bucket_us"]))
     )
     w = merge_partials(w)

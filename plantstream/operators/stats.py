@@ -4,8 +4,8 @@ Spark plans these aggregates as a map-side partial step and a final merge
 around one shuffle, so a hot tag never lands whole in one task.
 
 Sliding windows reuse work: readings are first reduced to one partial per tag
-and slide bucket, then each partial is copied to the ``size / slide`` windows
-that hold its bucket and merged there. The shuffle then carries partials, not
+and slide bucket, then each partial meets the ``size / slide`` windows that
+hold its bucket and is merged there. The shuffle carries two copies of each partial, no
 readings, and each window merges at most ``size / slide`` partials with the
 parallel (Chan et al.) update, which stays accurate when the spread is small
 against the mean.
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstream import settings
-from plantstream.functions.timecols import floor_to, micros, ts_from_micros, window_starts
+from plantstream.functions.timecols import by_window, floor_to, micros, ts_from_micros
 
 STATS_COLUMNS = ("count", "mean", "stdev", "max", "min")
 
@@ -93,15 +93,8 @@ def merge_partials(df: DataFrame, parts: str = "parts") -> DataFrame:
 def window_partials(readings: DataFrame, *, size_ms: int, slide_ms: int) -> DataFrame:
     """Per tag and sliding window, the array ``parts`` of its bucket partials (at most size/slide)."""
     b = bucket_partials(readings, slide_ms)
-    return (
-        b.select(
-            "tag",
-            F.explode(window_starts(F.col("bucket_us"), size_ms, slide_ms)).alias("window_us"),
-            F.struct("n", "mean", "m2", "max", "min").alias("p"),
-        )
-        .groupBy("tag", "window_us")
-        .agg(F.collect_list("p").alias("parts"))
-    )
+    partial = F.struct("n", "mean", "m2", "max", "min").alias("p")
+    return by_window(b, size_ms, slide_ms, partial).agg(F.collect_list("p").alias("parts"))
 
 
 def with_window_bounds(df: DataFrame, size_ms: int, us_col: str = "window_us") -> DataFrame:

@@ -73,6 +73,14 @@ def test_flags_made_up(spark):
         [[1, 1, 1]]
 
 
+def test_stuck_sensor_has_few_values_to_sum(spark):
+    # Made-up sensor: 300,000 readings of two values in one batch, the larger exactly at mean + 1 sd.
+    r = spark.range(300_000).selectExpr(
+        "'stuck' AS tag", "1000L AS timestamp", "timestamp_millis(1000) AS ts", "IF(id % 2 = 0, 0.1D, 0.3D) AS value")
+    flags = deviations.deviation_flags(r).groupBy("value", *deviations.FLAG_COLUMNS).count().collect()
+    assert sorted(map(tuple, flags)) == [(0.1, 0, 0, 0, 150_000), (0.3, 1, 0, 0, 150_000)]
+
+
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
 def test_flags_tables(spark, request, scale):
     root = request.getfixturevalue(scale)
