@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plantstream import settings
 from plantstream.functions.payloads import deviations_json, series_json, stats_json
+from plantstream.functions.timecols import micros
 from plantstream.operators.deviations import deviation_counts
 from plantstream.operators.envelope import envelopes
 from plantstream.operators.series import scale_series_values, windowed_series
@@ -107,6 +108,29 @@ def per_tag_messages(readings: DataFrame, outputs: tuple[str, ...] = settings.LI
     return reduce(DataFrame.unionByName, frames)
 
 
+def closed_messages(readings: DataFrame, outputs: tuple[str, ...], after_us: int, until_us: int, *,
+                    per_tag: bool = False, **durations) -> DataFrame:
+    """The messages of every window that ends after ``after_us`` and not after ``until_us``.
+
+    Windows without readings give ``[]``; with ``per_tag`` they give nothing. ``readings`` must hold
+    all readings of these windows.
+    """
+    series = tuple(k for k in SERIES_KINDS if k in outputs)
+    frames = []
+    for chosen in (series, *((name,) for name in outputs if name not in series)):
+        for p, size_ms, slide_ms in output_payloads(readings, chosen, **durations):
+            size, slide = size_ms * 1000, slide_ms * 1000
+            lo, hi = after_us // slide * slide + slide - size, until_us // slide * slide - size
+            p = p.where(micros("window_start").between(lo, hi))
+            if per_tag:
+                frames.append(p.select("topic", "window_start", "window_end", "tag", F.col("payload").alias("value")))
+                continue
+            span = readings.sparkSession.createDataFrame(
+                [(settings.OUTPUT_TOPICS[name], lo, hi) for name in chosen if lo <= hi], "topic string, lo bigint, hi bigint")
+            frames.append(envelopes(p, size_ms=size_ms, slide_ms=slide_ms, by=("topic",), span=span))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def write_topic_folders(messages: DataFrame, output: str) -> None:
     """Write ``(topic, window_start, window_end, value)`` rows as one parquet folder per topic."""
     messages.write.mode("overwrite").partitionBy("topic").parquet(output)

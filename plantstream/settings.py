@@ -13,6 +13,10 @@ STATS_SLIDE_MS = 2_000
 LONG_STATS_WINDOW_MS = 1_800_000  # alternative window of the summary statistics
 EVENT_LATENESS_MS = 6 * 3_600_000  # allowed lateness of event-time windows over the history
 
+# The live stream job: how often it runs, and how long after its end a window is published.
+TRIGGER_MS = 500
+GRACE_MS = 5_000
+
 # Topic names: the input topic and the five output topics.
 SENSOR_TOPIC = "sensor-topic"
 RAW_SERIES_TOPIC = "grouped-by-tag-topic"

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: topic ingest, the plant stream job and the history streams.
+"""Structured Streaming sources, sinks and jobs: topic ingest, stored readings, watermarked statistics.
 
 Sources are either the Kafka topic itself (``kafka_records``) or a folder of
 parquet files holding records of the same shape (``file_stream``), which is
@@ -7,8 +7,8 @@ through a checkpoint, so a stopped job resumes where it stopped: sources
 re-read only unfinished offsets, window state is restored, and the file sink
 commits each micro-batch once.
 
-Windowed outputs are emitted in append mode: a window's row is written only
-after the watermark has passed its end, so it is final. A finite replay ends
+The watermarked statistics are emitted in append mode: a window's row is written only
+after the watermark has passed its end, so it is final. Their finite replay ends
 with :func:`close_replay`, which feeds one end-of-input marker through the
 same checkpoint to close the windows still open.
 """
@@ -23,13 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantstream import settings
-from plantstream.functions.payloads import deviations_json, series_json, stats_json
-from plantstream.operators.deviations import FLAG_COLUMNS
 from plantstream.operators.readings import arrival_readings as timed_by_arrival
 from plantstream.operators.readings import finite
-from plantstream.operators.series import scale_series_values
 from plantstream.operators.stats import STATS_COLUMNS, merge_partials
-from plantstream.sources.messages import EVENT_COLUMNS, decode_frame, split_decoded
+from plantstream.sources.messages import EVENT_COLUMNS, split_decoded
 
 # Columns of a Kafka record as the Kafka source delivers them.
 KAFKA_RECORD_SCHEMA = T.StructType([
@@ -41,8 +38,6 @@ KAFKA_RECORD_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
-# Allowed lateness of arrival-time windows: records of one partition arrive in order.
-ARRIVAL_LATENESS_MS = 60_000
 # Allowed lateness of event-time windows over the history: covers readings hours late.
 EVENT_LATENESS_MS = settings.EVENT_LATENESS_MS
 
@@ -107,14 +102,6 @@ def write_files(stream: DataFrame, output: str, checkpoint: str, *, partition_by
     return w.start()
 
 
-def publish_kafka(messages: DataFrame, checkpoint: str, *, bootstrap: str = settings.KAFKA_BOOTSTRAP,
-                  acks: str = settings.KAFKA_ACKS):
-    """Publish ``(topic, value)`` rows without key, each to its own topic, acknowledged by all replicas."""
-    return (messages.select("topic", "value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap).option("kafka.acks", acks)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and raise its error, if any."""
     query.awaitTermination()
@@ -136,12 +123,12 @@ def close_replay(spark: SparkSession, start, control: str, schema: T.StructType,
 
 def with_control(stream: DataFrame, spark: SparkSession, control: str, schema: T.StructType) -> DataFrame:
     """``stream`` plus the rows landing in the job's ``control`` folder (made empty if missing)."""
-    if not _exists(spark, control):
+    if not path_exists(spark, control):
         spark.createDataFrame([], schema).write.mode("append").parquet(control)
     return stream.unionByName(file_stream(spark, control, schema))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -183,12 +170,12 @@ def event_readings(events: DataFrame, *, lateness_ms: int, tag_col: str = "tag_n
     return timed.withWatermark("ts", _interval(lateness_ms))
 
 
-def _bucket_partials(readings: DataFrame, slide_ms: int, *extra: Column) -> DataFrame:
+def _bucket_partials(readings: DataFrame, slide_ms: int) -> DataFrame:
     """One partial per tag and slide bucket; rows with a null value count nowhere."""
     v = F.col("value")
     return readings.groupBy("tag", F.window("ts", _interval(slide_ms)).alias("window")).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2"),
-        F.max(v).alias("max"), F.min(v).alias("min"), *extra,
+        F.max(v).alias("max"), F.min(v).alias("min"),
     ).where(F.col("n") > 0)
 
 
@@ -215,76 +202,14 @@ def windowed_stats(readings: DataFrame, *, size_ms: int = settings.STATS_WINDOW_
     return merge_partials(w).select("tag", "window", *STATS_COLUMNS)
 
 
-def windowed_series(readings: DataFrame, *, size_ms: int = settings.SERIES_WINDOW_MS,
-                    slide_ms: int = settings.SERIES_SLIDE_MS) -> DataFrame:
-    """``(tag, window, values, count, mean, stdev, max, min)``: points ordered by timestamp then value.
-
-    Each slide bucket sorts its own points; a window concatenates its buckets in
-    time order and then sorts once more, since a bucket follows ``ts``, which
-    need not be the point's ``timestamp``.
-    """
-    pts = F.sort_array(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("timestamp", "value")))) \
-        .alias("pts")
-    p = _bucket_partials(readings, slide_ms, pts)
-    w = p.groupBy("tag", _sliding(size_ms, slide_ms)).agg(
-        F.collect_list(F.struct("pts", "n", "mean", "m2", "max", "min")).alias("parts")
-    )
-    w = w.withColumn("values", F.array_sort(F.flatten(F.transform("parts", lambda x: x["pts"]))))
-    return merge_partials(w).select("tag", "window", "values", *STATS_COLUMNS)
-
-
-def windowed_deviations(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
-                        size_ms: int = settings.STATS_WINDOW_MS,
-                        slide_ms: int = settings.STATS_SLIDE_MS) -> DataFrame:
-    """``(tag, window, above_mean, above_1sd, above_2sd)`` per tag and sliding window.
-
-    First stage: per tag and batch, the batch's values and statistics; the
-    flags of its readings are counted right there. Second stage: the batch
-    counts are summed per sliding window. A batch lies inside one slide
-    bucket (the batch divides the slide), so its last instant places it in
-    exactly the windows holding its readings.
-
-    Two unequal readings sit exactly on mean + 1 sd and count above the mean
-    only; batches of equal values flag nothing.
-    """
-    if slide_ms % batch_ms:
-        raise ValueError("the batch must divide the slide")
-    v = F.col("value")
-    b = readings.groupBy("tag", F.window("ts", _interval(batch_ms)).alias("window")).agg(
-        F.collect_list(v).alias("vals"), F.count(v).alias("n"), F.avg(v).alias("mean"),
-        F.stddev_pop(v).alias("sd"), F.max(v).alias("max"), F.min(v).alias("min"),
-    ).where(F.col("n") > 0)
-    constant = F.col("max") == F.col("min")
-    pair = F.col("n") == 2
-
-    def above(k: int) -> Column:
-        count = F.size(F.filter("vals", lambda x: x - F.col("mean") - F.lit(float(k)) * F.col("sd") > 0))
-        if k == 0:
-            pair_count = F.lit(1)
-        else:
-            pair_count = F.lit(0)
-        return F.when(constant, F.lit(0)).when(pair, pair_count).otherwise(count).cast("bigint")
-
-    counts = b.select("tag", "window", *[above(k).alias(c) for k, c in enumerate(FLAG_COLUMNS)])
-    return counts.groupBy("tag", _sliding(size_ms, slide_ms)).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in FLAG_COLUMNS]
-    )
-
-
 # ---------------------------------------------------------------------------------------------
 # Jobs
 
 
-def history_stream(events: DataFrame, kind: str, *, lateness_ms: int = EVENT_LATENESS_MS) -> DataFrame:
-    """Windowed ``kind`` (``series``, ``stats`` or ``deviations``) of an event stream by event time."""
-    r = event_readings(events, lateness_ms=lateness_ms)
-    if kind == "series":
-        return windowed_series(r).select("tag", *_bounds(), "values")
-    if kind == "stats":
-        return windowed_stats(r).select("tag", *_bounds(), *STATS_COLUMNS)
-    if kind == "deviations":
-        return windowed_deviations(r).select("tag", *_bounds(), *FLAG_COLUMNS)
-    raise ValueError(f"unknown kind {kind!r}")
+def watermarked_stats(events: DataFrame, *, lateness_ms: int = EVENT_LATENESS_MS) -> DataFrame:
+    """Windowed statistics of an event stream by event time; readings behind the watermark are dropped."""
+    stats = windowed_stats(event_readings(events, lateness_ms=lateness_ms))
+    return stats.select("tag", *_bounds(), *STATS_COLUMNS)
 
 
 def ingest_batches(events_out: str, quarantine_out: str):
@@ -343,107 +268,6 @@ def start_ingest(records: DataFrame, events_out: str, quarantine_out: str, check
     return w.start()
 
 
-def arrival_readings(records: DataFrame, *, topic: str = settings.SENSOR_TOPIC,
-                     lateness_ms: int = ARRIVAL_LATENESS_MS) -> DataFrame:
-    """Readings of the records of ``topic`` timed by arrival, with a watermark.
-
-    Invalid records keep their arrival time with a null value (see
-    :func:`event_readings`), so the end marker of a replay (a record with an
-    arrival time and no text) moves the watermark.
-    """
-    r = records.where(F.col("topic") == topic).select(
-        F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("value"),
-    ).withWatermark("ts", _interval(lateness_ms))
-    d = decode_frame(r, keep=("ts",))
-    usable = F.col("_valid") & ~F.col("_malformed") & finite("value")
-    return d.select(F.col("tag_name").alias("tag"), "timestamp", "ts", F.when(usable, F.col("value")).alias("value"))
-
-
-def stream_payloads(readings: DataFrame, outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, *,
-                    batch_ms: int = settings.BATCH_MS,
-                    series_size_ms: int = settings.SERIES_WINDOW_MS, series_slide_ms: int = settings.SERIES_SLIDE_MS,
-                    stats_size_ms: int = settings.STATS_WINDOW_MS, stats_slide_ms: int = settings.STATS_SLIDE_MS,
-                    ) -> list[tuple[DataFrame, int, int]]:
-    """Per-tag ``(topic, tag, window, payload)`` streams of the chosen outputs with size and slide."""
-    topics = settings.OUTPUT_TOPICS
-    parts = []
-    kinds = tuple(k for k in ("raw", "normalized", "standardized") if k in outputs)
-    if kinds:
-        ws = windowed_series(readings, size_ms=series_size_ms, slide_ms=series_slide_ms)
-        stats = dict(mean=F.col("mean"), stdev=F.col("stdev"), vmax=F.col("max"), vmin=F.col("min"))
-        items = [F.struct(F.lit(topics[k]).alias("topic"),
-                          series_json("tag", scale_series_values(F.col("values"), k, **stats)).alias("payload"))
-                 for k in kinds]
-        parts.append((ws.select("tag", "window", F.inline(F.array(*items))), series_size_ms, series_slide_ms))
-    if "deviations" in outputs:
-        d = windowed_deviations(readings, batch_ms=batch_ms, size_ms=stats_size_ms, slide_ms=stats_slide_ms)
-        parts.append((d.select(F.lit(topics["deviations"]).alias("topic"), "tag", "window",
-                               deviations_json().alias("payload")), stats_size_ms, stats_slide_ms))
-    if "summary" in outputs:
-        s = windowed_stats(readings, size_ms=stats_size_ms, slide_ms=stats_slide_ms)
-        parts.append((s.select(F.lit(topics["summary"]).alias("topic"), "tag", "window",
-                               stats_json().alias("payload")), stats_size_ms, stats_slide_ms))
-    return parts
-
-
-def stream_envelopes(payloads: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """``(topic, window_start, window_end, value)``: each topic's per-tag payloads of one window as one
-    JSON array, tags in byte order.
-
-    The window is found again through its last slide (a window ends on a
-    slide boundary), so this is one more event-time aggregation in the chain.
-    """
-    g = payloads.groupBy("topic", F.window(F.window_time("window"), _interval(slide_ms)).alias("last")).agg(
-        F.sort_array(F.collect_list(F.struct("tag", "payload"))).alias("items")
-    )
-    end = F.col("last.end")
-    return g.select(
-        "topic",
-        (end - F.expr(f"INTERVAL {size_ms} MILLISECONDS")).alias("window_start"),
-        end.alias("window_end"),
-        F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["payload"]), ","), F.lit("]"))
-        .alias("value"),
-    )
-
-
-def stream_job_messages(records: DataFrame, outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, *,
-                        lateness_ms: int = ARRIVAL_LATENESS_MS, **durations) -> DataFrame:
-    """The stream job's messages ``(topic, window_start, window_end, value)`` from topic records."""
-    r = arrival_readings(records, lateness_ms=lateness_ms)
-    frames = [stream_envelopes(p, size, slide) for p, size, slide in stream_payloads(r, outputs, **durations)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def stream_job_per_tag(records: DataFrame, outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, *,
-                       lateness_ms: int = ARRIVAL_LATENESS_MS, **durations) -> DataFrame:
-    """One message per tag and window: ``(topic, window_start, window_end, tag, value)``."""
-    r = arrival_readings(records, lateness_ms=lateness_ms)
-    frames = [p.select("topic", *_bounds(), "tag", F.col("payload").alias("value"))
-              for p, _, _ in stream_payloads(r, outputs, **durations)]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def start_live_job(spark: SparkSession, *, bootstrap: str = settings.KAFKA_BOOTSTRAP,
-                   outputs: tuple[str, ...] = settings.LIVE_OUTPUTS, per_tag: bool = False,
-                   checkpoint: str | None = None, **durations):
-    """The plant stream job on a live cluster: sensor topic in, one topic per chosen output out.
-
-    Records are decoded and validated, windowed by arrival, and each output's
-    messages are published to its own topic. The checkpoint defaults to a new
-    folder under ``spark.checkpoint.dir``; pass the same one to resume.
-    """
-    records = kafka_records(spark, bootstrap=bootstrap)
-    build = stream_job_per_tag if per_tag else stream_job_messages
-    ckpt = checkpoint or f"{job_folder(spark, 'plant-stream-job')}/checkpoint"
-    return publish_kafka(build(records, outputs, **durations), ckpt, bootstrap=bootstrap)
-
-
 def preview(stream: DataFrame, rows: int = 5):
     """Print up to ``rows`` rows of every micro-batch to the console, for watching a stream."""
     return (stream.writeStream.format("console").option("numRows", rows).option("truncate", False)

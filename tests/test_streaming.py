@@ -8,6 +8,8 @@ import os
 import time
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows, spark_frame
 from plantstream import settings
@@ -15,7 +17,7 @@ from plantstream.operators import readings, stats
 from plantstream.plans import messages as message_jobs
 from plantstream.plans import streams
 from plantstream.plans.outputs import output_messages
-from plantstream.streaming import jobs
+from plantstream.streaming import jobs, live
 
 FILES = 4
 
@@ -104,6 +106,48 @@ def test_stream_job_restart_equals_one_run(spark, scratch):
         assert _same(a[key], b[key]), key
 
 
+def test_live_windows_equal_batch_after_a_restart(spark, scratch):
+    # Nothing arrives for over two minutes, so some windows are empty.
+    recs = _records(_made_up_events().head(200).drop(range(60, 120)).reset_index(drop=True))
+    parts = [part for _, part in recs.groupby(recs.index * FILES // len(recs))]
+    folder, outputs = f"{scratch}/records", settings.ALL_OUTPUTS
+
+    def publish(messages, number):
+        messages.write.mode("overwrite").parquet(f"{scratch}/messages/batch={number}")
+
+    def run():
+        # Replayed records have their arrival time as the clock.
+        records = jobs.file_stream(spark, folder, jobs.KAFKA_RECORD_SCHEMA, files_per_trigger=1)
+        jobs.run_to_end(live.start_window_job(
+            jobs.topic_readings(records), f"{scratch}/job", publish, outputs=outputs, grace_ms=0,
+            trigger={"availableNow": True}, clock=F.col("ts")))
+
+    _land(parts[:2], folder)
+    run()
+    for k, part in enumerate(parts[2:]):
+        part.to_parquet(f"{folder}/later-{k}.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+        run()
+    assert live.late_readings(spark, f"{scratch}/job").isEmpty()
+    end = recs["timestamp"].max()
+    expected = output_messages(jobs.topic_readings(spark.read.parquet(folder)), outputs).where(F.col("window_end") <= F.lit(end))
+    published = spark.read.parquet(f"{scratch}/messages").drop("batch")
+    a, b = ({(r.topic, r.window_start): json.loads(r.value) for r in df.collect()} for df in (published, expected))
+    assert published.count() == len(a)
+    assert a.keys() == b.keys()
+    assert [] in a.values()
+    for key in a:
+        assert _same(a[key], b[key]), key
+    # A record that arrived before windows already published is kept and told.
+    recs.head(1).to_parquet(f"{folder}/too-late.parquet", index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+    run()
+    assert live.late_readings(spark, f"{scratch}/job").count() == 1
+
+
+def test_live_job_rejects_rate_limits(spark, scratch):
+    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
+        live.start_live_job(spark, scratch, source_options={"maxOffsetsPerTrigger": "10"})
+
+
 def test_kafka_source_text_and_ingest(spark, scratch):
     recs = _records(_made_up_events())
     # Made-up broken records: cut-short text and a wrong kind of value.
