@@ -235,11 +235,16 @@ def ingest_batches(events_out: str, quarantine_out: str):
 READING_SCHEMA = "tag string, timestamp bigint, ts timestamp, value double"
 
 
-def topic_readings(records: DataFrame, *, topic: str = settings.SENSOR_TOPIC) -> DataFrame:
-    """The readings of the valid records of ``topic``, timed by arrival."""
+def topic_events(records: DataFrame, *, topic: str = settings.SENSOR_TOPIC) -> DataFrame:
+    """The decoded events of the valid records of ``topic``, with their arrival time ``kafka_ts``."""
     text = records.where(F.col("topic") == topic).select(
         F.col("timestamp").alias("kafka_ts"), F.col("value").cast("string").alias("value"))
-    return timed_by_arrival(split_decoded(text, keep=("kafka_ts",)))
+    return split_decoded(text, keep=("kafka_ts",))
+
+
+def topic_readings(records: DataFrame, *, topic: str = settings.SENSOR_TOPIC) -> DataFrame:
+    """The readings of the valid records of ``topic``, timed by arrival."""
+    return timed_by_arrival(topic_events(records, topic=topic))
 
 
 def store_batches(stream: DataFrame, folder: str, checkpoint: str, *, available_now: bool = True):

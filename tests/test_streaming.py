@@ -143,6 +143,17 @@ def test_live_windows_equal_batch_after_a_restart(spark, scratch):
     assert live.late_readings(spark, f"{scratch}/job").count() == 1
 
 
+def test_preview_job_shows_five_of_each_batch(spark, scratch):
+    recs = _records(_made_up_events().head(60))
+    # Made-up burst: the first twenty records arrive within one batch.
+    recs.loc[:19, "timestamp"] = recs["timestamp"].iloc[0]
+    shown = streams.preview_job(spark, _land([recs.head(30), recs.tail(30)], f"{scratch}/records"), f"{scratch}/job", files_per_trigger=1)
+    got = pd.Series([r.batch_start for r in shown.collect()]).value_counts()
+    expected = recs["timestamp"].dt.floor("500ms").value_counts().clip(upper=5)
+    assert got.sort_index().to_dict() == expected.sort_index().to_dict()
+    assert got.max() == 5
+
+
 def test_live_job_rejects_rate_limits(spark, scratch):
     with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
         live.start_live_job(spark, scratch, source_options={"maxOffsetsPerTrigger": "10"})
