@@ -62,8 +62,13 @@ class Encoder:
         if not self.by_word or any(token in text for token in self.special):
             return None
         if not self.keeps_blanks:
-            # Upper and lower case have the same ids, and so has any white space.
-            return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+            # Upper and lower case have the same ids, and so has any white space. Only special strings
+            # are told apart by case, so lower-casing must not make one.
+            if text.isascii():
+                text = text.lower()
+                if any(token in text for token in self.special):
+                    return None
+            return text.replace("\n", " ").split(" ")
         if _OTHER_BLANK.search(text):
             first, *later = _WORD_AHEAD.split(text)
             return [first, *(word[1:] for word in later)]
