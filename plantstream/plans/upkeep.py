@@ -45,6 +45,16 @@ def unregistered_tags(spark: SparkSession, root: str) -> DataFrame:
     return counts.join(ranges, "tag", "left_anti")
 
 
+def range_check_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The readings outside their tag's range; the tags that have none to check against are written to ``output``.
+
+    ``output`` must not exist yet; it gets the rows of :func:`unregistered_tags`. Without it
+    they go to a new job folder.
+    """
+    unregistered_tags(spark, root).write.parquet(output or job_folder(spark, "unregistered-tags"))
+    return range_check(spark, root)
+
+
 def deviation_hot_tags(spark: SparkSession, root: str, most: int = HOT_TAGS) -> DataFrame:
     """Per sliding 120 s window, the tags ranked first by readings above their batch mean + 2 sd.
 

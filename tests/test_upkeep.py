@@ -1,8 +1,9 @@
-"""Redelivery counts and hot tags against plain Python on the given tables; edges of scans and correlations."""
+"""Redelivery counts, tags without a range and hot tags against plain Python on the given tables; edges of scans and correlations."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ def test_redelivered_records(spark, request, scale):
     assert once.count() == sum(event[1] in valid for sent in offsets.values() for event in sent.values())
 
 
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_range_check_lists_tags_without_range(spark, request, scratch, scale):
+    root = request.getfixturevalue(scale)
+    known = {row.tag_name for row in spark.read.parquet(f"{root}/tag_ranges.parquet").collect()}
+    events = spark.read.parquet(f"{root}/sensor_events.parquet").collect()
+    want = Counter(row.tag_name for row in events if None not in (row.tag_name, row.timestamp_ms, row.value)
+                   and math.isfinite(row.value) and row.tag_name not in known)
+    found = upkeep.range_check_job(spark, root, f"{scratch}/tags")
+    assert found.count() == upkeep.range_check(spark, root).count()
+    listed = spark.read.parquet(f"{scratch}/tags").collect()
+    assert want and sorted((row.tag, row.readings) for row in listed) == sorted(want.items())
+
+
 def test_hot_tags(spark, sf001):
     windows = defaultdict(list)
     for row in history.history_deviation_counts(spark, sf001).where("above_2sd > 0").collect():
