@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.llm.batches import with_text_columns
+from plantstream.llm.batches import checkpointed, with_text_columns
 from plantstream.llm.words import ALPHANUMERIC, Words, hashed, mixed, words_of
 from plantstream.sources.tables import read_table
 
@@ -83,8 +83,8 @@ class WindowSearch:
         return b" ".join(_WORD.findall(text)) == self.texts[window]
 
 
-def _searches(benchmark: DataFrame, item: str, text: str, size: int) -> Iterator[tuple[list[str], list[WindowSearch]]]:
-    """Item names and search tables for blocks of the benchmark."""
+def _searches(benchmark: DataFrame, item: str, text: str, size: int) -> Iterator[tuple[list[str], list[WindowSearch], bool]]:
+    """Item names and search tables for blocks of the benchmark, and whether the block is the last."""
     names: list[str] = []
     windows: dict[bytes, list[int]] = {}
 
@@ -104,9 +104,9 @@ def _searches(benchmark: DataFrame, item: str, text: str, size: int) -> Iterator
                 held.append(len(names))
         names.append(name or "")
         if len(windows) >= BLOCK_WINDOWS:
-            yield block()
+            yield *block(), False
             names, windows = [], {}
-    yield block()
+    yield *block(), True
 
 
 def mark_passages(
@@ -166,10 +166,13 @@ def mark_passages(
         return compute
 
     schema = "n_words long, hit_spans array<struct<first:int,last:int>>, items array<string>"
-    blocks = list(_searches(benchmark, item_column, item_text, window_words))
-    for number, (names, searches) in enumerate(blocks):
-        held = list(dict.fromkeys([*kept, text_column])) if number < len(blocks) - 1 else kept
+    for names, searches, last in _searches(benchmark, item_column, item_text, window_words):
+        held = kept if last else list(dict.fromkeys([*kept, text_column]))
         found = with_text_columns(found, text_column, schema, computing(names, searches), held)
+        if not last:
+            # The marks so far are written, so that the tables of one block at a time are in memory.
+            found = checkpointed(found)
+        del names, searches
     return found
 
 

@@ -45,6 +45,16 @@ def test_passages(spark, odd, benchmark, monkeypatch, block):
         assert {k for span in row.hit_spans for k in range(span.first, span.last)} == hit
 
 
+def test_benchmark_blocks_come_one_at_a_time(spark, benchmark, monkeypatch):
+    """The marks of a block are written before the tables of the next one are built."""
+    steps, build, write = [], decontaminate.WindowSearch.__init__, decontaminate.checkpointed
+    monkeypatch.setattr(decontaminate, "BLOCK_WINDOWS", 1)
+    monkeypatch.setattr(decontaminate.WindowSearch, "__init__", lambda *given: steps.append("build") or build(*given))
+    monkeypatch.setattr(decontaminate, "checkpointed", lambda df: steps.append("write") or write(df))
+    decontaminate.mark_passages(spark.createDataFrame([(1, ITEM)], "doc_id long, text string"), benchmark)
+    assert len(steps) > 2 and steps == ["build", "write"] * (len(steps) // 2)
+
+
 def test_languages(spark, sf001, odd):
     found = language.document_languages(spark, odd).join(spark.read.parquet(f"{odd}/documents.parquet"), "doc_id").collect()
     told = [row.lang_pred == row.lang for row in found if row.held_out and row.lang and row.text]
