@@ -29,6 +29,8 @@ WINDOW_WORDS = 13
 OPENING_WORDS = 4
 #: Bytes of text in a shard, unless one document has more, and shards for each part of the hash space.
 SHARD_BYTES, SHARDS_PER_PART = 2 << 20, 4
+#: Stands for a null id, which comes after all others.
+NO_ID = (1 << 63) - 1
 
 
 def _small(values: np.ndarray) -> bytes:
@@ -52,7 +54,7 @@ class Shard:
         text = self.words.texts()
         grams = phrases(self.hashes, size)
         self.start = np.flatnonzero(text[: len(grams)] == text[size - 1 :][: len(grams)])
-        self.doc = self.docs.column(0).to_numpy()[text[self.start]]
+        self.doc = self.docs.column(0).cast(pa.int64()).fill_null(NO_ID).to_numpy()[text[self.start]]
         order = np.lexsort((self.doc, grams[self.start]))
         ordered = grams[self.start][order]
         new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
@@ -126,6 +128,7 @@ def remove_repeats(
     Words end at ASCII white space. A word goes if a window of window_words words over it also starts
     in a document with a smaller id; windows are judged on the texts as given. Ids are integers. Null
     and empty texts have no words; rows that repeat an id count as one document, but each comes back.
+    So do rows with a null id, which counts as greater than all others.
     """
     spark = docs.sparkSession
     path = f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}"

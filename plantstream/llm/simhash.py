@@ -145,7 +145,8 @@ def near_duplicates(
 
     component_id is the smallest id that is reachable over links between fingerprints at most
     max_bits apart. Null and empty texts have fingerprint zero, which links like any other; rows
-    that repeat an id each come back. An empty table gives no rows.
+    that repeat an id each come back. Null ids are passed over, so component_id is null only where
+    no id is reachable. An empty table gives no rows.
     """
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:

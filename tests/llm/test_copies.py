@@ -17,6 +17,8 @@ LOWER = str.maketrans(LETTERS, LETTERS.lower())
 WORD = re.compile("[^\x20\x09-\x0D]+")
 LINE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
 LONG = " ".join(f"word{k}" for k in range(9000))
+#: Stands for a null id, which comes after all others.
+NO_ID = float("inf")
 
 #: Made up: nulls, empty and long texts, cases, repeated rows, and passages that documents share.
 ROWS = [
@@ -62,15 +64,15 @@ def _fingerprint(text: str | None) -> int:
 
 
 def test_near_duplicates(docs):
-    ids = {doc_id: _fingerprint(text) for doc_id, text in ROWS if doc_id is not None}
+    ids = {NO_ID if doc_id is None else doc_id: _fingerprint(text) for doc_id, text in ROWS}
     root = {doc_id: doc_id for doc_id in ids}
     for _ in ids:
         for a, b in combinations(ids, 2):
             if (ids[a] ^ ids[b]).bit_count() <= 2:
                 root[a] = root[b] = min(root[a], root[b])
-    found = simhash.near_duplicates(docs.where("doc_id is not null")).collect()
-    assert len(found) == len(ROWS) - 1
-    assert {(row.doc_id, row.fingerprint % (1 << 64), row.component_id) for row in found} == {(k, ids[k], root[k]) for k in ids}
+    found = simhash.near_duplicates(docs).collect()
+    assert len(found) == len(ROWS)
+    assert {(NO_ID if row.doc_id is None else row.doc_id, row.fingerprint % (1 << 64), row.component_id) for row in found} == {(k, ids[k], root[k]) for k in ids}
 
 
 def test_links_between_fingerprints(spark):
@@ -90,7 +92,7 @@ def test_links_between_fingerprints(spark):
 @pytest.mark.parametrize("shard_bytes", [1 << 21, 200])
 def test_repeated_passages(docs, monkeypatch, shard_bytes):
     monkeypatch.setattr(repeated_phrases, "SHARD_BYTES", shard_bytes)
-    rows = [(doc_id, text) for doc_id, text in ROWS if doc_id is not None]
+    rows = [(NO_ID if doc_id is None else doc_id, text) for doc_id, text in ROWS]
     first: dict[tuple, int] = {}
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         words = WORD.findall(text or "")
@@ -103,8 +105,8 @@ def test_repeated_passages(docs, monkeypatch, shard_bytes):
             if first[tuple(words[k : k + 13])] < doc_id:
                 gone.update(range(k, k + 13))
         want.add((doc_id, len(words), len(gone), " ".join(word for k, word in enumerate(words) if k not in gone)))
-    found = repeated_phrases.remove_repeats(docs.where("doc_id is not null")).collect()
-    assert len(found) == len(rows) and {tuple(row) for row in found} == want
+    found = repeated_phrases.remove_repeats(docs).collect()
+    assert len(found) == len(rows) and {(NO_ID if row[0] is None else row[0], *row[1:]) for row in found} == want
 
 
 def test_empty_tables(docs):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -16,3 +18,9 @@ def test_stages(spark, odd):
     assert counts[1] == counts[0] - 16 and counts == sorted(counts, reverse=True) and counts[-1] > 0.85 * counts[0]
     pieces = corpus_pipeline.packed(spark, docs, odd)
     assert pieces.select("doc_id").distinct().count() == counts[-1]
+
+
+def test_near_copies_without_id_stay(spark, odd):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (None, "one text"), (None, "other")], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, odd).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "one text"), (None, "one text"), (None, "other")])
