@@ -19,6 +19,9 @@ from plantstream.llm.packing import pieces_of
 from plantstream.llm.simhash import near_duplicates
 from plantstream.sources.tables import read_table
 
+#: Stands for all languages where none can be learned, so that only texts without a letter have none.
+ANY_LANGUAGE = (("any", b"a"),)
+
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Each text beside its whole row, so that no column of the row meets one of an operator."""
@@ -26,8 +29,11 @@ def _whole(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a language; those without any letter go."""
-    marked = identify_language(_whole(docs), learn_languages(docs), keep=["row"])
+    """Documents with a language; those without any letter go.
+
+    Where the labels teach no language, all texts with a letter count as one.
+    """
+    marked = identify_language(_whole(docs), learn_languages(docs) or ANY_LANGUAGE, keep=["row"])
     return marked.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 

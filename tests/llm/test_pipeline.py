@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -20,6 +22,12 @@ def test_stages(spark, odd):
     assert pieces.select("doc_id").distinct().count() == counts[-1]
 
 
+def test_documents_stay_without_labels(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    want = Counter(row.doc_id for row in docs.collect() if any(map(str.isalpha, row.text or "")))
+    assert want and Counter(row.doc_id for row in corpus_pipeline.known_language(spark, docs, odd).collect()) == want
+
+
 def test_near_copies_without_id_stay(spark, odd):
     docs = spark.createDataFrame([(1, "one text"), (2, "one text"), (None, "one text"), (None, "other")], "doc_id long, text string")
     kept = corpus_pipeline.without_near_copies(spark, docs, odd).collect()
