@@ -7,7 +7,8 @@ threshold are confirmed on the full sets.
 
 Large groups are linked without comparing all their pairs. In each band, every set first meets the one
 that shares bands with most others, which is the likeliest original of all copies. After that, only sets
-that are still apart from it look for partners, the most similar ones first.
+that are still apart from it look for partners, the most similar ones first. The shingles that a set shares
+with no other one bound its overlap with all of them, which spares most strays that search.
 """
 
 from __future__ import annotations
@@ -146,6 +147,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * both >= percent * either).select("a", "b")
 
 
+def _with_bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members with the size of their set and how many of its shingles others have in common with it.
+
+    No overlap is larger than that. Members that can't reach the percentage with any other are left out.
+    """
+    held = sets.join(members.select("node").distinct(), "node", "left_semi")
+    single = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    sizes = held.select("node", F.size("shingles").cast("long").alias("size")).join(own, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    return checkpointed(members.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "node"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all sets which similar pairs connect.
 
@@ -161,18 +176,24 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     tried = checkpointed(likely.select(F.col("node").alias("a"), F.col("main").alias("b")).select(*ordered).distinct())
     links = checkpointed(_confirmed(tried, sets, percent))
 
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
+        """The rows with the group of the node that the column names; one without a link is a group of its own."""
+        group = components(links).select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+        return rows.join(group, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+
+    mixed_keys = grouped(grouped(members.select("key", "node").join(first.select("key", "main"), "key"), "node"), "main")
+    mixed_keys = mixed_keys.where("node_root <> main_root").select("key").distinct()
+    open_rows = _with_bounds(checkpointed(members.join(mixed_keys, "key", "left_semi")), sets, percent)
     width = 4
     while True:
-        # A set without a link is a group of its own.
-        group = components(links)
-        grouped = members.join(group, "node", "left").select("key", "node", "bits", F.coalesce("root", "node").alias("root"))
-        main = first.join(group.withColumnRenamed("node", "main"), "main", "left").select("key", F.coalesce("root", "main").alias("main_root"))
-        apart = grouped.join(main, "key").where(F.col("root") != F.col("main_root")).select(
-            "key", F.col("node").alias("a"), F.col("bits").alias("a_bits"), F.col("root").alias("a_root"))
-        apart = checkpointed(apart)
-        near = agreeing(F.col("a_bits"), F.col("bits"))
-        found = apart.join(grouped, (apart["key"] == grouped["key"]) & (F.col("a_root") != F.col("root")) & (near >= enough))
-        found = found.select("a", F.col("node").alias("b"), near.alias("near")).distinct()
+        rows = grouped(open_rows, "node").select("key", "bits", "size", "common", F.col("node").alias("b"), F.col("node_root").alias("root"))
+        main = grouped(first.select("key", "main"), "main").select("key", "main_root")
+        apart = checkpointed(rows.join(main, "key").where("root <> main_root").select(
+            "key", *[F.col(name).alias(f"a_{name}") for name in ("b", "root", "bits", "size", "common")]))
+        near, most = agreeing(F.col("a_bits"), F.col("bits")), F.least("a_common", "common")
+        found = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root")) & (near >= enough)
+                           & (100 * most >= percent * (F.col("a_size") + F.col("size") - most)))
+        found = found.select(F.col("a_b").alias("a"), "b", near.alias("near")).distinct()
         place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
         closest = checkpointed(found.withColumn("place", place).where(F.col("place") <= width + 1))
         new = closest.where(F.col("place") <= width).select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
