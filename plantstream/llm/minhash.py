@@ -6,9 +6,9 @@ many of them agree, less those that agree by chance, estimates the similarity; p
 threshold are confirmed on the full sets.
 
 Large groups are linked without comparing all their pairs. In each band, every set first meets the one
-that shares bands with most others, which is the likeliest original of all copies. After that, only sets
-that are still apart from it look for partners, the most similar ones first. The shingles that a set shares
-with no other one bound its overlap with all of them, which spares most strays that search.
+that shares bands with most others, which is the likeliest original of all copies; those that it doesn't
+reach do the same among themselves. Then only the groups found so far are compared with each other. The
+shingles that a set shares with no other one bound its overlap with them, which spares most strays that.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstream.llm.batches import checkpointed, with_text_columns
@@ -139,16 +139,14 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, id_column: str, text_column: s
     return checkpointed(found.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets overlap to so many percent."""
-    one, other = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"in_{name}")) for name in ("a", "b"))
-    both = F.size(F.array_intersect("in_a", "in_b")).cast("long")
-    either = F.size("in_a") + F.size("in_b") - both
-    return pairs.join(one, "a").join(other, "b").where(100 * both >= percent * either).select("a", "b")
+def _overlap(one: Column, other: Column, percent: int) -> Column:
+    """Whether two sets overlap to so many percent of their union."""
+    both = F.size(F.array_intersect(one, other)).cast("long")
+    return 100 * both >= percent * (F.size(one) + F.size(other) - both)
 
 
 def _with_bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members with the size of their set and how many of its shingles others have in common with it.
+    """Members with their sets and how many shingles of these are common, that is, held by others too.
 
     No overlap is larger than that. Members that can't reach the percentage with any other are left out.
     """
@@ -156,9 +154,16 @@ def _with_bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     single = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
     own = single.groupBy("node").agg(F.count("*").alias("own"))
-    sizes = held.select("node", F.size("shingles").cast("long").alias("size")).join(own, "node", "left").select(
-        "node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-    return checkpointed(members.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "node"))
+    size = F.size("shingles").cast("long")
+    bounds = held.join(own, "node", "left").select(
+        "node", "shingles", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
+    return members.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node")
+
+
+def _grouped(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """The rows with the group of the node that the column names; one without a link is a group of its own."""
+    group = components(links).select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    return rows.join(group, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -166,42 +171,37 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     members has a row (key, node, bits, others) for each band that a set shares with others.
     """
-    ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     enough = least_agreeing(percent)
-    met = members.groupBy("node").agg(F.sum("others").alias("met"))
-    ranked = members.join(met, "node").select("key", "node", "bits", "met")
-    first = ranked.groupBy("key").agg(F.max(F.struct("met", "node", "bits")).alias("main"))
-    first = checkpointed(first.select("key", F.col("main.node").alias("main"), F.col("main.bits").alias("main_bits")))
-    likely = members.join(first, "key").where(F.col("node") != F.col("main")).where(agreeing(F.col("bits"), F.col("main_bits")) >= enough)
-    tried = checkpointed(likely.select(F.col("node").alias("a"), F.col("main").alias("b")).select(*ordered).distinct())
-    links = checkpointed(_confirmed(tried, sets, percent))
-
-    def grouped(rows: DataFrame, name: str) -> DataFrame:
-        """The rows with the group of the node that the column names; one without a link is a group of its own."""
-        group = components(links).select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        return rows.join(group, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
-
-    mixed_keys = grouped(grouped(members.select("key", "node").join(first.select("key", "main"), "key"), "node"), "main")
-    mixed_keys = mixed_keys.where("node_root <> main_root").select("key").distinct()
-    open_rows = _with_bounds(checkpointed(members.join(mixed_keys, "key", "left_semi")), sets, percent)
-    width = 4
+    one, other = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"in_{name}")) for name in ("a", "b"))
+    links, rest = None, members
     while True:
-        rows = grouped(open_rows, "node").select("key", "bits", "size", "common", F.col("node").alias("b"), F.col("node_root").alias("root"))
-        main = grouped(first.select("key", "main"), "main").select("key", "main_root")
-        apart = checkpointed(rows.join(main, "key").where("root <> main_root").select(
-            "key", *[F.col(name).alias(f"a_{name}") for name in ("b", "root", "bits", "size", "common")]))
-        near, most = agreeing(F.col("a_bits"), F.col("bits")), F.least("a_common", "common")
-        found = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root")) & (near >= enough)
-                           & (100 * most >= percent * (F.col("a_size") + F.col("size") - most)))
-        found = found.select(F.col("a_b").alias("a"), "b", near.alias("near")).distinct()
-        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("near"), "b"))
-        closest = checkpointed(found.withColumn("place", place).where(F.col("place") <= width + 1))
-        new = closest.where(F.col("place") <= width).select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
-        new = checkpointed(new)
-        links = checkpointed(links.unionAll(_confirmed(new, sets, percent)))
-        if closest.where(F.col("place") > width).isEmpty():
-            return links
-        tried, width = checkpointed(tried.unionAll(new)), width * 8
+        # Each band's likeliest original meets all others of the band that no earlier one has reached.
+        met = rest.groupBy("node").agg(F.sum("others").alias("met"))
+        first = rest.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node", "bits")).alias("main"))
+        first = first.select("key", F.col("main.node").alias("main"), F.col("main.bits").alias("main_bits"))
+        rest = checkpointed(rest.join(first, "key").where("node <> main"))
+        likely = rest.where(agreeing(F.col("bits"), F.col("main_bits")) >= enough)
+        pairs = likely.select(F.col("node").alias("a"), F.col("main").alias("b")).distinct()
+        new = checkpointed(pairs.join(one, "a").join(other, "b").where(_overlap(F.col("in_a"), F.col("in_b"), percent)).select("a", "b"))
+        if links is not None and new.isEmpty():
+            break
+        links = new if links is None else checkpointed(links.unionAll(new))
+        reached = new.select(F.col("a").alias("node"), F.col("b").alias("main"))
+        rest = checkpointed(rest.join(reached, ["node", "main"], "left_anti").select(*members.columns))
+
+    # In a band of several groups, all sets outside the largest are compared with those of other groups.
+    grouped = checkpointed(_grouped(members.select("key", "node", "bits"), links, "node"))
+    largest = grouped.groupBy("key", "node_root").count().groupBy("key").agg(
+        F.max(F.struct("count", "node_root"))["node_root"].alias("main_root"), F.count("*").alias("groups")).where("groups > 1")
+    rows = checkpointed(_with_bounds(grouped.join(largest, "key"), sets, percent).select(
+        "key", "bits", "size", "common", "shingles", F.col("node").alias("b"), F.col("node_root").alias("root"), "main_root"))
+    apart = rows.where("root <> main_root").select("key", *[F.col(name).alias(f"a_{name}") for name in rows.columns[1:]])
+    most = F.least("a_common", "common")
+    found = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root"))
+                       & (agreeing(F.col("a_bits"), F.col("bits")) >= enough)
+                       & (100 * most >= percent * (F.col("a_size") + F.col("size") - most))
+                       & _overlap(F.col("a_shingles"), F.col("shingles"), percent))
+    return checkpointed(links.unionAll(found.select(F.col("a_b").alias("a"), "b").distinct()))
 
 
 def similar_texts(

@@ -60,6 +60,9 @@ def test_copies_of_one_original(spark):
         rows.append((key, " ".join(copy)))
     chain = [f"c{k}" for k in range(200)]
     rows += [(300 - step, " ".join(chain[8 * step : 100 + 8 * step])) for step in range(12)]
+    # Two originals with copies of their own, linked by one copy that lies between them.
+    rows += [(400 + k, " ".join(f"d{place}" for place in range(first, first + 100) if place % 23 != k))
+             for k, first in enumerate([0] * 9 + [20] * 8 + [10])]
     rows += [(1, None), (2, ""), (3, " \n"), (4, "one Two"), (5, "ONE two"), (6, "one two three"), (4, "one Two"), (7, "a b c d e"), (8, "a b c d e a b c d e")]
     df = spark.createDataFrame([(*row, 1, b"x") for row in rows], "doc_id long, text string, n_shingles int, node binary")
     got = sorted(map(tuple, minhash.similar_texts(df, shingle_words=3).collect()))
