@@ -173,22 +173,23 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     enough = least_agreeing(percent)
     one, other = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"in_{name}")) for name in ("a", "b"))
-    links, rest = None, members
+    found, rest = [], members
     while True:
         # Each band's likeliest original meets all others of the band that no earlier one has reached.
         met = rest.groupBy("node").agg(F.sum("others").alias("met"))
         first = rest.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node", "bits")).alias("main"))
         first = first.select("key", F.col("main.node").alias("main"), F.col("main.bits").alias("main_bits"))
-        rest = checkpointed(rest.join(first, "key").where("node <> main"))
+        rest = rest.join(first, "key").where("node <> main")
         likely = rest.where(agreeing(F.col("bits"), F.col("main_bits")) >= enough)
         pairs = likely.select(F.col("node").alias("a"), F.col("main").alias("b")).distinct()
         new = checkpointed(pairs.join(one, "a").join(other, "b").where(_overlap(F.col("in_a"), F.col("in_b"), percent)).select("a", "b"))
-        if links is not None and new.isEmpty():
+        if found and new.isEmpty():
             break
-        links = new if links is None else checkpointed(links.unionAll(new))
+        found.append(new)
         reached = new.select(F.col("a").alias("node"), F.col("b").alias("main"))
         rest = checkpointed(rest.join(reached, ["node", "main"], "left_anti").select(*members.columns))
 
+    links = reduce(DataFrame.unionAll, found)
     # In a band of several groups, all sets outside the largest are compared with those of other groups.
     grouped = checkpointed(_grouped(members.select("key", "node", "bits"), links, "node"))
     largest = grouped.groupBy("key", "node_root").count().groupBy("key").agg(
@@ -197,11 +198,11 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "key", "bits", "size", "common", "shingles", F.col("node").alias("b"), F.col("node_root").alias("root"), "main_root"))
     apart = rows.where("root <> main_root").select("key", *[F.col(name).alias(f"a_{name}") for name in rows.columns[1:]])
     most = F.least("a_common", "common")
-    found = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root"))
-                       & (agreeing(F.col("a_bits"), F.col("bits")) >= enough)
-                       & (100 * most >= percent * (F.col("a_size") + F.col("size") - most))
-                       & _overlap(F.col("a_shingles"), F.col("shingles"), percent))
-    return checkpointed(links.unionAll(found.select(F.col("a_b").alias("a"), "b").distinct()))
+    last = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root"))
+                      & (agreeing(F.col("a_bits"), F.col("bits")) >= enough)
+                      & (100 * most >= percent * (F.col("a_size") + F.col("size") - most))
+                      & _overlap(F.col("a_shingles"), F.col("shingles"), percent))
+    return checkpointed(links.unionAll(last.select(F.col("a_b").alias("a"), "b").distinct()))
 
 
 def similar_texts(
