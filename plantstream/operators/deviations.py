@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantstream import settings
-from plantstream.functions.timecols import by_window, floor_to, micros, ts_from_micros
+from plantstream.functions.timecols import floor_to, micros, ts_from_micros
+from plantstream.operators.sliding import both, merged_windows, running_sums
 from plantstream.operators.stats import with_window_bounds
 
 FLAG_COLUMNS = ("above_mean", "above_1sd", "above_2sd")
@@ -204,6 +205,6 @@ def deviation_counts(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS,
         f.groupBy("tag", floor_to(micros("ts"), slide_ms * 1000).alias("bucket_us"))
         .agg(*[F.sum(c).alias(c) for c in FLAG_COLUMNS])
     )
-    w = by_window(per_bucket, size_ms, slide_ms, *FLAG_COLUMNS).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in FLAG_COLUMNS])
-    return with_window_bounds(w, size_ms).select("tag", "window_start", "window_end", *FLAG_COLUMNS)
+    w = merged_windows(per_bucket, size_ms, slide_ms, lambda dealt: running_sums(dealt, FLAG_COLUMNS), FLAG_COLUMNS)
+    return with_window_bounds(w, size_ms).select(
+        "tag", "window_start", "window_end", *[both(name).alias(name) for name in FLAG_COLUMNS])

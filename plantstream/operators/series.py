@@ -4,12 +4,11 @@ Windows are ``[s, s + size)`` for every multiple ``s`` of the slide (60 s by
 1 s by default); a reading lies in ``size / slide`` windows and is scaled
 afresh in each.
 
-Series arrays are built from per-bucket sorted arrays, so each reading is
-sorted once and every window only concatenates at most ``size / slide``
-pieces. The per-point outputs never build a window's array: window
-statistics come from bucket partials, are handed back to the buckets they
-cover, and meet the readings in one equi-join on ``(tag, bucket)``, which
-produces each ``(reading, window)`` row where the reading already is.
+Series arrays are sorted once per stretch of one window size; each window is a
+slice of two stretches' points. The per-point outputs never build a window's
+array: the statistics of a stretch's windows meet the readings in one
+equi-join, which produces each ``(reading, window)`` row where the reading
+already is.
 """
 
 from __future__ import annotations
@@ -18,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstream import settings
-from plantstream.functions.timecols import by_window, floor_to, micros
-from plantstream.operators.stats import bucket_partials, merge_partials, with_window_bounds
+from plantstream.functions.timecols import floor_to, micros
+from plantstream.operators.sliding import (
+    PARTIAL_COLUMNS, both, merged_statistics, merged_windows, running_partials, running_sums, stretches)
+from plantstream.operators.stats import STATS_COLUMNS, partial_aggregates, window_stats, with_window_bounds
 
 POINT = "struct<timestamp:bigint,value:double>"
 
@@ -30,51 +31,41 @@ def windowed_series(readings: DataFrame, *, size_ms: int = settings.SERIES_WINDO
 
     With ``with_stats`` the rows also carry the window's count, mean, stdev, max and min.
     """
-    bucket = floor_to(micros("ts"), slide_ms * 1000)
-    v = F.col("value")
-    per_bucket = readings.groupBy("tag", bucket.alias("bucket_us")).agg(
-        F.sort_array(F.collect_list(F.struct("timestamp", "value"))).alias("pts"),
-        F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2"),
-        F.max(v).alias("max"), F.min(v).alias("min"),
-        F.min("timestamp").alias("_tmin"),
-        F.max("timestamp").alias("_tmax"),
+    bucket, slide = F.col("bucket_us"), slide_ms * 1000
+    partials = partial_aggregates() if with_stats else [F.count("value").alias("n")]
+    buckets = readings.groupBy("tag", floor_to(micros("ts"), slide).alias("bucket_us")).agg(
+        F.sort_array(F.collect_list(F.struct("timestamp", "value"))).alias("points"), *partials,
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
     )
-    b = F.struct("bucket_us", "pts", "n", "mean", "m2", "max", "min", "_tmin", "_tmax").alias("b")
-    w = by_window(per_bucket, size_ms, slide_ms, b).agg(F.sort_array(F.collect_list("b")).alias("parts"))
-    # Concatenating the bucket arrays in bucket order is already sorted when every point's own
-    # timestamp lies in its bucket (event-time windows); otherwise the window's array is sorted once.
-    flat = F.flatten(F.transform(F.col("parts"), lambda b: b["pts"]))
-    in_order = F.aggregate(
-        F.col("parts"), F.lit(True),
-        lambda acc, b: acc & (b["_tmin"] * 1000 >= b["bucket_us"])
-        & (b["_tmax"] * 1000 < b["bucket_us"] + F.lit(slide_ms * 1000)),
-    )
-    w = w.withColumn("values", F.when(in_order, flat).otherwise(F.sort_array(flat)))
-    cols = ["tag", "window_start", "window_end", "values"]
+    # Points in bucket order are already sorted when every point's own timestamp lies in its bucket
+    # (event-time windows); otherwise each window's slice is sorted.
+    buckets = buckets.withColumn("sorted", (F.col("first") * 1000 >= bucket) & (F.col("last") * 1000 < bucket + F.lit(slide)))
+    held = F.transform(F.sort_array(F.collect_list(F.struct("bucket_us", "points"))), lambda one: one["points"])
+    whole = [F.flatten(held).alias("held"), F.max(F.when(F.col("early"), F.col("n"))).alias("ahead"), F.bool_and("sorted").alias("sorted")]
     if with_stats:
-        w = merge_partials(w)
-        cols += ["count", "mean", "stdev", "max", "min"]
+        windows = merged_windows(buckets, size_ms, slide_ms, running_partials, PARTIAL_COLUMNS, whole)
     else:
-        w = w.drop("parts")
-    return with_window_bounds(w, size_ms).select(*cols)
-
-
-def _window_stats_by_bucket(readings: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    """``(tag, bucket_us, window_us, mean, stdev, max, min)`` for every window holding each bucket."""
-    b = bucket_partials(readings, slide_ms)
-    p = F.struct("bucket_us", "n", "mean", "m2", "max", "min").alias("p")
-    w = (
-        by_window(b, size_ms, slide_ms, p).agg(F.collect_list("p").alias("parts"))
-        .withColumn("buckets", F.transform(F.col("parts"), lambda p: p["bucket_us"]))
-    )
-    w = merge_partials(w)
-    return w.select("tag", F.explode("buckets").alias("bucket_us"), "window_us", "mean", "stdev", "max", "min")
+        windows = merged_windows(buckets, size_ms, slide_ms, lambda dealt: running_sums(dealt, ["n"]), ["n"], whole)
+    # The window's points in its own stretch are the last ones there.
+    start = F.coalesce("ahead", F.lit(0)) - F.coalesce("head.n", F.lit(0)) + 1
+    points = F.slice("held", start.cast("int"), both("n").cast("int"))
+    windows = windows.withColumn("values", F.when(F.col("sorted"), points).otherwise(F.sort_array(points)))
+    columns = ["tag", "window_start", "window_end", "values"]
+    if with_stats:
+        windows, columns = merged_statistics(windows), [*columns, *STATS_COLUMNS]
+    return with_window_bounds(windows, size_ms).select(*columns)
 
 
 def _points_in_windows(readings: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    stats = _window_stats_by_bucket(readings, size_ms, slide_ms)
-    r = readings.select("tag", "timestamp", "value", floor_to(micros("ts"), slide_ms * 1000).alias("bucket_us"))
-    joined = r.join(stats, ["tag", "bucket_us"], "inner")
+    """Every reading once for each window that holds it, with the window's statistics."""
+    window = F.struct("window_us", "mean", "stdev", "max", "min")
+    stats = window_stats(readings, size_ms=size_ms, slide_ms=slide_ms).groupBy("tag", "stretch_us").agg(
+        F.collect_list(window).alias("windows"))
+    bucket = F.col("bucket_us")
+    dealt = readings.select("tag", "timestamp", "value", floor_to(micros("ts"), slide_ms * 1000).alias("bucket_us")).withColumn(
+        "stretch_us", F.explode(stretches(bucket, size_ms, slide_ms)))
+    holding = F.filter("windows", lambda one: (one["window_us"] <= bucket) & (bucket < one["window_us"] + F.lit(size_ms * 1000)))
+    joined = dealt.join(stats, ["tag", "stretch_us"]).select("tag", "timestamp", "value", F.inline(holding))
     return with_window_bounds(joined, size_ms)
 
 

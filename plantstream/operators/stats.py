@@ -4,11 +4,10 @@ Spark plans these aggregates as a map-side partial step and a final merge
 around one shuffle, so a hot tag never lands whole in one task.
 
 Sliding windows reuse work: readings are first reduced to one partial per tag
-and slide bucket, then each partial meets the ``size / slide`` windows that
-hold its bucket and is merged there. The shuffle carries two copies of each partial, no
-readings, and each window merges at most ``size / slide`` partials with the
-parallel (Chan et al.) update, which stays accurate when the spread is small
-against the mean.
+and slide bucket, and each window merges two running partials of them, however
+many slides it spans (``plantstream.operators.sliding``). Partials are merged
+with the parallel (Chan et al.) update, which stays accurate when the spread is
+small against the mean.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstream import settings
-from plantstream.functions.timecols import by_window, floor_to, micros, ts_from_micros
+from plantstream.functions.timecols import floor_to, micros, ts_from_micros
+from plantstream.operators.sliding import PARTIAL_COLUMNS, merged_statistics, merged_windows, running_partials
 
 STATS_COLUMNS = ("count", "mean", "stdev", "max", "min")
 
@@ -52,20 +52,16 @@ def batch_baseline(readings: DataFrame, *, batch_ms: int = settings.BATCH_MS) ->
     )
 
 
+def partial_aggregates(value: str = "value") -> list[Column]:
+    """Aggregate expressions of a mergeable partial: count, mean, squared deviations, max and min."""
+    v = F.col(value)
+    return [F.count(v).alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2"),
+            F.max(v).alias("max"), F.min(v).alias("min")]
+
+
 def bucket_partials(readings: DataFrame, bucket_ms: int) -> DataFrame:
     """One partial ``(n, mean, m2, max, min)`` per tag and bucket (``bucket_us`` in µs)."""
-    v = F.col("value")
-    return (
-        readings
-        .groupBy("tag", floor_to(micros("ts"), bucket_ms * 1000).alias("bucket_us"))
-        .agg(
-            F.count(v).alias("n"),
-            F.avg(v).alias("mean"),
-            (F.var_pop(v) * F.count(v)).alias("m2"),
-            F.max(v).alias("max"),
-            F.min(v).alias("min"),
-        )
-    )
+    return readings.groupBy("tag", floor_to(micros("ts"), bucket_ms * 1000).alias("bucket_us")).agg(*partial_aggregates())
 
 
 def merge_partials(df: DataFrame, parts: str = "parts") -> DataFrame:
@@ -90,11 +86,10 @@ def merge_partials(df: DataFrame, parts: str = "parts") -> DataFrame:
     return _constant_zero(out)
 
 
-def window_partials(readings: DataFrame, *, size_ms: int, slide_ms: int) -> DataFrame:
-    """Per tag and sliding window, the array ``parts`` of its bucket partials (at most size/slide)."""
-    b = bucket_partials(readings, slide_ms)
-    partial = F.struct("n", "mean", "m2", "max", "min").alias("p")
-    return by_window(b, size_ms, slide_ms, partial).agg(F.collect_list("p").alias("parts"))
+def window_stats(readings: DataFrame, *, size_ms: int, slide_ms: int) -> DataFrame:
+    """The five statistics per ``tag`` and ``window_us``, with the stretch ``stretch_us`` that the window starts in."""
+    return merged_statistics(merged_windows(
+        bucket_partials(readings, slide_ms), size_ms, slide_ms, running_partials, PARTIAL_COLUMNS))
 
 
 def with_window_bounds(df: DataFrame, size_ms: int, us_col: str = "window_us") -> DataFrame:
@@ -107,5 +102,4 @@ def with_window_bounds(df: DataFrame, size_ms: int, us_col: str = "window_us") -
 def summary_stats(readings: DataFrame, *, size_ms: int = settings.STATS_WINDOW_MS,
                   slide_ms: int = settings.STATS_SLIDE_MS) -> DataFrame:
     """Statistics per tag and sliding window ``[s, s + size)``, one row per window holding readings."""
-    w = merge_partials(window_partials(readings, size_ms=size_ms, slide_ms=slide_ms))
-    return with_window_bounds(w, size_ms).select("tag", "window_start", "window_end", *STATS_COLUMNS)
+    return with_window_bounds(window_stats(readings, size_ms=size_ms, slide_ms=slide_ms), size_ms).select("tag", "window_start", "window_end", *STATS_COLUMNS)
