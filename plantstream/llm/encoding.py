@@ -79,8 +79,9 @@ class Encoder:
         found = list(map(known.get, words))
         new = {word for word, ids in zip(words, found) if ids is None}
         if new:
-            # A stop or comma after a letter is a token of its own, so the word before it is enough.
-            marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()]
+            # A stop or comma after a letter is a token of its own, so the word before it is enough. Some other
+            # letters end in a combining mark once they are normalized, which joins the stop.
+            marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha() and word[-2:-1].isascii()]
             plain = list(new.difference(marked).union(word[:-1] for word in marked).difference(known))
             # A line break stands for itself, not behind a blank.
             known.update(zip(plain, self._whole([word if word[:1] == "\n" else blank + word for word in plain])))

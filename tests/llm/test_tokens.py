@@ -17,7 +17,8 @@ from plantstream.llm.batches import shared_folder
 #: Made up: blanks of all kinds, special strings, marks beyond ASCII, and no text at all.
 TEXTS = ["", " ", None, "  a  b \n c\t d <|endoftext|>  x", "a  b \n c\t d\n\n  e ", "é   x  <|endoftext|> y", " a", "É ́x",
          "It's Fine. it's, fine., ok.\nNext line,\nend.\n", "\n", "ŉ. ΑΣ. ½, x²,", "don't.\r\n\r\nStop , now .",
-         "Upper <|ENDOFTEXT|> case", "mixed<|EndOfText|>."]
+         "Upper <|ENDOFTEXT|> case", "mixed<|EndOfText|>.",
+         "ANKARA BELEDİYESİ. İ, Çankaya'nın İLİ., é. ñ,"]
 
 
 @pytest.fixture(scope="module")
