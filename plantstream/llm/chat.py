@@ -1,7 +1,8 @@
 """Chat records of any known layout, formatted as training text with a loss mask.
 
 The nested field paths of a record are hashed to a schema fingerprint, which selects a declarative
-mapping to canonical turns. The template marks each turn with control strings; those that occur inside
+mapping to canonical turns. A record of no known fingerprint gets the first mapping whose fields it has,
+whatever else it holds. The template marks each turn with control strings; those that occur inside
 texts are escaped with a backslash, so the turns can be read back exactly.
 """
 
@@ -26,7 +27,8 @@ class Layout:
     """How records with these fields become turns.
 
     turns gives (role, fields of its text) for each turn. Where a record has an array of turns, array
-    names it, and role and text the fields of its elements. roles renames roles.
+    names it, and role and text the fields of its elements. roles renames roles. A record may lack the
+    optional fields.
     """
 
     name: str
@@ -37,6 +39,7 @@ class Layout:
     role: str = ""
     text: str = ""
     roles: dict[str, str] = field(default_factory=dict, hash=False)
+    optional: tuple[str, ...] = ()
 
 
 LAYOUTS = (
@@ -45,7 +48,7 @@ LAYOUTS = (
     Layout("exchange", {"conversations": [{"from": None, "value": None}]}, array="conversations", role="from", text="value",
            roles={"human": "user", "gpt": "assistant"}),
     Layout("instruction", {"instruction": None, "input": None, "output": None},
-           (("user", ("instruction", "input")), ("assistant", ("output",)))),
+           (("user", ("instruction", "input")), ("assistant", ("output",))), optional=("input",)),
     Layout("prompt", {"prompt": None, "completion": None}, (("user", ("prompt",)), ("assistant", ("completion",)))),
 )
 
@@ -65,7 +68,7 @@ def _turns(layout: Layout, record: Column) -> Column:
     """The turns of a record in this layout, as an array of (turn, role, text)."""
 
     def value(name: str) -> Column:
-        return F.variant_get(record, f"$.{name}", "string")
+        return F.try_variant_get(record, f"$.{name}", "string")
 
     def turn(number: Column, role: Column, text: Column) -> Column:
         for old, new in layout.roles.items():
@@ -74,29 +77,37 @@ def _turns(layout: Layout, record: Column) -> Column:
         return F.struct(number.cast("long").alias("turn"), F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
     if layout.array:
-        found = F.variant_get(record, f"$.{layout.array}", f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
+        found = F.try_variant_get(record, f"$.{layout.array}", f"array<struct<`{layout.role}`:string,`{layout.text}`:string>>")
         return F.transform(found, lambda one, k: turn(k, one[layout.role], one[layout.text]))
     if layout.number:
-        return F.array(turn(F.variant_get(record, f"$.{layout.number}", "long"), value(layout.role), value(layout.text)))
+        return F.array(turn(F.try_variant_get(record, f"$.{layout.number}", "long"), value(layout.role), value(layout.text)))
     return F.array(*[
         turn(F.lit(k), F.lit(role), F.array_join(F.filter(F.array(*map(value, names)), lambda text: text != ""), "\n"))
         for k, (role, names) in enumerate(layout.turns)
     ])
 
 
+def _holds(layout: Layout, record: Column) -> Column:
+    """Whether the record has every field that the layout needs."""
+    needed = [F.try_variant_get(record, f"$.{name}", "variant").isNotNull() for name in layout.fields if name not in layout.optional]
+    return reduce(Column.__and__, needed)
+
+
 def canonical_turns(records: DataFrame, id_column: str, record_column: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """(id, turn, role, text), one row per turn, for variants in any of the layouts.
 
-    Null roles and texts are empty. A record in no known layout gives one row whose turn, role and text
+    Null roles and texts are empty; one of a wrong type is too. A record in no known layout gives one row whose turn, role and text
     are null, so that none is lost unseen.
     """
     record = F.col("record")
-    known = [F.col("fingerprint") == F.xxhash64(F.lit(_shape(layout.fields))) for layout in layouts]
-    choice = reduce(lambda rest, one: F.when(one[0], _turns(one[1], record)).otherwise(rest), zip(known, layouts), F.lit(None))
+    known = [F.when(F.col("fingerprint") == F.xxhash64(F.lit(_shape(layout.fields))), k) for k, layout in enumerate(layouts)]
+    fitting = [F.when(_holds(layout, record), k) for k, layout in enumerate(layouts)]
+    turns = reduce(lambda rest, one: F.when(F.col("layout") == one[0], _turns(one[1], record)).otherwise(rest), enumerate(layouts), F.lit(None))
     return (
         records.select(F.col(id_column).alias("id"), F.col(record_column).alias("record"))
         .withColumn("fingerprint", schema_fingerprint(record))
-        .select("id", F.explode_outer(choice).alias("turn"))
+        .withColumn("layout", F.coalesce(*known, *fitting))
+        .select("id", F.explode_outer(turns).alias("turn"))
         .select(F.col("id").alias(id_column), "turn.*")
     )
 

@@ -110,6 +110,7 @@ def test_layouts(spark):
         '{"conversations":[{"from":"human","value":"x"},{"from":"gpt","value":3}]}',
         '{"instruction":"do","input":"","output":"done"}', '{"prompt":"p","completion":null}', '{"odd":1}',
         '{"role":null,"text":"<\\\\|s </s>[INST]","turn":3}',
+        '{"id":"x","messages":[{"role":"user","content":"q","name":"n"}]}', '{"instruction":"do","output":"done"}', '{"messages":"text"}',
     ]
     given = spark.createDataFrame(list(enumerate(records)), "id int, record string").select("id", F.parse_json("record").alias("record"))
     turns = chat.canonical_turns(given, "id", "record")
@@ -122,4 +123,5 @@ def test_layouts(spark):
         3: ([("user", "p"), ("assistant", "")], ""),
         4: ([], ""),
         5: ([("", "<\\|s </s>[INST]")], ""),
+        6: ([("user", "q")], ""), 7: ([("user", "do"), ("assistant", "done")], "done"), 8: ([], ""),
     }
