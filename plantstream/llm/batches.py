@@ -30,6 +30,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sampled(rows: DataFrame, id_column: str, most: int) -> DataFrame:
+    """Up to so many rows, those whose ids have the least hashes.
+
+    In a larger table, tasks first drop all rows above a threshold that leaves about twice as many in total,
+    so what they send to be sorted doesn't grow with their number.
+    """
+    order, count = F.xxhash64(id_column), rows.count()
+    if count > 2 * most:
+        rows = rows.where(order <= F.lit((2 * most << 64) // count - (1 << 63)))
+    return rows.orderBy(order, id_column).limit(most)
+
+
 def held_out(doc_id: str) -> F.Column:
     """True for the third of all documents that models are never fitted on."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1

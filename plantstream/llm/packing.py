@@ -127,11 +127,11 @@ def pack_documents(
 
 
 def pieces_of(docs: DataFrame) -> DataFrame:
-    """The documents packed for the 49k lower-case vocabulary, with a checksum of each piece's ids."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """The documents packed for the 49k lower-case vocabulary."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences."""
-    return pieces_of(read_table(spark, folder, "documents"))
+    """All documents packed into sequences, with a checksum of each piece's ids."""
+    return pieces_of(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

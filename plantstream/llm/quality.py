@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.llm.batches import checkpointed, held_out, utf8, with_text_columns
+from plantstream.llm.batches import checkpointed, held_out, sampled, utf8, with_text_columns
 from plantstream.llm.words import hashed, words_of
 from plantstream.sources.tables import read_table
 
@@ -114,10 +114,9 @@ def learn_quality(featured: DataFrame, labels: DataFrame, id_column: str = "doc_
     known = featured.where(~held_out(id_column)).select(id_column, "features")
     labels = labels.where(~held_out(id_column)).where(F.col(label).isNotNull()).select(id_column, label).distinct()
     prior = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    order = F.xxhash64(id_column)
     good = known.join(labels.where(F.col(label) == 1), id_column, "left_semi")
     positive, unlabelled = (
-        np.array([row.features for row in rows.orderBy(order, id_column).limit(SAMPLE_ROWS).collect()])
+        np.array([row.features for row in sampled(rows, id_column, SAMPLE_ROWS).collect()])
         for rows in (good, known))
     return fit_network(positive, unlabelled, prior) if len(positive) else None
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from plantstream.llm.batches import shared_folder, sliced
+from plantstream.llm.batches import sampled, shared_folder, sliced
 from plantstream.llm.encoding import encoder, tokenizer_file
 from plantstream.sources.tables import read_table
 
@@ -42,8 +42,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 
     Empty if the sample is too small to train on; documents are then compressed without one.
     """
-    order = F.xxhash64(id_column)
-    chosen = [row[0] for row in docs.select(id_column).orderBy(order, id_column).limit(SAMPLE_DOCS).collect()]
+    chosen = [row[0] for row in sampled(docs.select(id_column), id_column, SAMPLE_DOCS).collect()]
     rows = docs.where(F.col(id_column).isin(chosen)).select(F.substring(text_column, 1, 4 * SAMPLE_TOKENS)).collect()
     samples = [_stored(ids[: 4 * SAMPLE_TOKENS]) for ids in encoder(tokenizer).encode(sorted(row[0] or "" for row in rows))]
     try:
