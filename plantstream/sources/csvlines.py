@@ -13,9 +13,13 @@ one anchored pattern, so the parse stays inside generated code.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstream.sources.listed import hidden, listed_lines
+
 # A decimal number: optional sign, digits with an optional point and fraction (or a point and
 # fraction), optional exponent.
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -131,12 +135,12 @@ def parse_tag_lines(lines: DataFrame, *, line_col: str = "line", tag_col: str =
     )
 
 
-def list_regular_files(spark, folder: str) -> list[str]:
-    """Paths of the regular files directly in ``folder`` (no sub-folders), from one listing."""
+def list_regular_files(spark, folder: str) -> list[tuple[str, int]]:
+    """Path and size of each regular file directly in ``folder`` (no sub-folders), from one listing."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().toString() for s in fs.listStatus(path) if s.isFile())
+    return sorted((s.getPath().toString(), s.getLen()) for s in fs.listStatus(path) if s.isFile())
 
 
 def escape_glob(path: str) -> str:
@@ -148,13 +152,15 @@ def tagged_folder_scan(spark, folder: str) -> DataFrame:
     """Read every regular file directly in ``folder`` as ``timestamp,value`` lines, tagged by file name.
 
     Only the folder itself is listed; its sub-folders are not read. Every file
-    is read whatever its extension, and the tag follows the file's real name.
+    is read whatever its name, and the tag follows the file's real name.
     """
     files = list_regular_files(spark, folder)
-    if not files:
-        return spark.createDataFrame([], "tag string, timestamp bigint, value double")
-    lines = spark.read.text([escape_glob(f) for f in files]).select(
-        tag_from_path(decoded_file_name(F.col("_metadata.file_path"))).alias("tag"),
-        F.col("value").alias("line"),
-    )
-    return parse_tag_lines(lines)
+    unseen = [(path, size) for path, size in files if hidden(path.rsplit("/", 1)[-1])]
+    seen = [escape_glob(path) for path, size in files if (path, size) not in set(unseen)]
+    parts = []
+    if seen:
+        parts.append(spark.read.text(seen).select(
+            tag_from_path(decoded_file_name(F.col("_metadata.file_path"))).alias("tag"), F.col("value").alias("line")))
+    if unseen or not seen:
+        parts.append(listed_lines(spark, unseen).select(tag_from_path(F.col("path")).alias("tag"), "line"))
+    return parse_tag_lines(reduce(DataFrame.unionAll, parts))
