@@ -45,9 +45,10 @@ def keyed_readings(events: DataFrame, *, tag_col: str = "tag_name",
 def arrival_readings(decoded: DataFrame, *, arrival_col: str = "kafka_ts") -> DataFrame:
     """Readings of decoded messages, timed by the broker's arrival time.
 
-    The event timestamp stays as payload; repeats each count.
+    The event timestamp stays as payload; repeats each count. A number too large for a
+    double is read as infinite and gives no reading, as in the history.
     """
-    return decoded.select(
+    return decoded.where(finite("value")).select(
         F.col("tag_name").alias("tag"),
         F.col("timestamp"),
         F.col(arrival_col).cast("timestamp").alias("ts"),

@@ -10,10 +10,13 @@ from plantstream.plans.history import EVENTS_TABLE, history_deviation_counts, hi
 from plantstream.plans.messages import MESSAGES_TABLE
 from plantstream.sources.messages import EVENT_COLUMNS, decode_events, decode_frame
 from plantstream.sources.tables import read_table
+from plantstream.streaming import eventlog
 from plantstream.streaming.jobs import job_folder
 
 HOT_TAGS = 5
 HOUR_MS = 3_600_000
+LOGGED_EVENT = ("tag_name string, measurement_type string, tag_id string, tag_type string, train string, process_block string, "
+                "timestamp long, value double, kafka_ts timestamp")
 
 
 def clean_history_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -117,6 +120,17 @@ def tag_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def merge_event_log(spark: SparkSession, log: str) -> DataFrame:
+    """Merge the small files of every finished hour of an event log; its spans are hours since the epoch.
+
+    Per hour: its events, and the number of files that held them before and hold them now. The latest hour is
+    still being written and stays as it is.
+    """
+    return eventlog.merge_finished(spark, log, LOGGED_EVENT).select(
+        F.timestamp_millis(F.col("span") * HOUR_MS).alias("hour_start"), F.col("rows").alias("events"), "files_before",
+        F.col("files").alias("files_after"))
+
+
 # DuckDB statements of the same results over the tables registered as views under their names.
 CLEAN_HISTORY_SQL = """
 SELECT tag_name AS tag, timestamp_ms AS "timestamp", value, arrival_ts

@@ -5,9 +5,11 @@ operators as the batch jobs. The topic is read without a rate limit, so each mic
 partition to its newest offset: no slow or silent partition holds the others back, and a window is
 complete once a micro-batch has started after its end. ``grace_ms`` allows for clocks that disagree.
 
-A job's folder holds its checkpoint, ``readings`` by hour of arrival and micro-batch, and ``closed``, the
-time up to which each micro-batch has published. A micro-batch that is repeated after a failure replaces
-what it stored and publishes the same windows again, so consumers get each message at least once.
+A job's folder holds its checkpoint, ``readings``, a log by minute of arrival, and ``closed``, the time up to
+which each micro-batch has published. Micro-batches read no more than the minutes of their windows, and the
+small files of a minute are merged once it has passed, so their work doesn't grow with the time that the job
+has run. A micro-batch that is repeated after a failure replaces what it stored and publishes the same
+windows again, so consumers get each message at least once.
 """
 
 from __future__ import annotations
@@ -18,30 +20,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstream import settings
-from plantstream.functions.timecols import floor_to, micros
+from plantstream.functions.timecols import micros
 from plantstream.operators.readings import READING_COLUMNS
 from plantstream.plans.outputs import closed_messages
-from plantstream.streaming.jobs import READING_SCHEMA, kafka_records, path_exists, topic_readings
+from plantstream.streaming import eventlog
+from plantstream.streaming.jobs import READING_SCHEMA, kafka_records, topic_readings
 
-HOUR_US, MINUTE_US = 3_600_000_000, 60_000_000
+MINUTE_US = 60_000_000
+STORED_SCHEMA = f"{READING_SCHEMA}, late boolean"
+#: Micro-batches of a past minute that are read one by one at most, before they are merged.
+UNMERGED = 8
 
 
 def _stored(spark: SparkSession, folder: str, from_us: int, until_us: int) -> DataFrame:
-    """The stored readings that arrived in ``[from_us, until_us)``; only their hours are listed."""
-    hours = range(from_us // HOUR_US * HOUR_US, until_us, HOUR_US)
-    paths = [path for hour in hours if path_exists(spark, path := f"{folder}/readings/hour={hour}")]
-    if not paths:
-        return spark.createDataFrame([], READING_SCHEMA)
-    rows = spark.read.schema(READING_SCHEMA).parquet(*paths)
+    """The stored readings that arrived in ``[from_us, until_us)``; only their minutes are listed."""
+    rows = eventlog.read(spark, f"{folder}/readings", STORED_SCHEMA, _minutes(from_us, until_us))
     return rows.where((micros("ts") >= from_us) & (micros("ts") < until_us)).select(*READING_COLUMNS)
 
 
+def _minutes(from_us: int, until_us: int) -> range:
+    """The minutes that begin before ``until_us`` and end after ``from_us``."""
+    return range(from_us // MINUTE_US, -(-until_us // MINUTE_US))
+
+
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stored readings that came after a window holding them may have been published.
 
     They count in the windows that were still open. Batch outputs over the same time correct the others.
     """
-    return spark.read.schema(f"{READING_SCHEMA}, late boolean").parquet(f"{folder}/readings").where("late").select(*READING_COLUMNS)
+    return eventlog.read(spark, f"{folder}/readings", STORED_SCHEMA).where("late").select(*READING_COLUMNS)
 
 
 def start_window_job(readings: DataFrame, folder: str, publish: Callable[[DataFrame, int], None], *,
@@ -65,9 +72,8 @@ def start_window_job(readings: DataFrame, folder: str, publish: Callable[[DataFr
         try:
             clock_us, first_us = batch.agg(F.max(micros("clock")), F.min(micros("ts"))).first()
             late = F.lit(False) if closed is None else micros("ts") < closed
-            batch.select(
-                *READING_COLUMNS, late.alias("late"), floor_to(micros("ts"), HOUR_US).alias("hour"), F.lit(number).alias("batch"),
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(f"{folder}/readings")
+            eventlog.append(batch.select(*READING_COLUMNS, late.alias("late")), f"{folder}/readings",
+                            F.floor(micros("ts") / MINUTE_US), F.lit(number))
         finally:
             batch.unpersist()
         until = closed
@@ -76,7 +82,10 @@ def start_window_job(readings: DataFrame, folder: str, publish: Callable[[DataFr
             after = min(first_us, until) if closed is None else closed
             if after < until:
                 # Whole minutes, so that no slide or baseline batch is cut.
-                held = _stored(spark, folder, (after - longest_us) // MINUTE_US * MINUTE_US, until)
+                since = (after - longest_us) // MINUTE_US * MINUTE_US
+                for minute in _minutes(since, after // MINUTE_US * MINUTE_US):
+                    eventlog.merge(spark, f"{folder}/readings", STORED_SCHEMA, minute, before=number, most=UNMERGED)
+                held = _stored(spark, folder, since, until)
                 publish(closed_messages(held, outputs, after, until, per_tag=per_tag, **durations), number)
         spark.createDataFrame([(until,)], "until_us bigint").coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/closed/batch={number}")
