@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_same_rows, duck_frame, spark_frame
-from plantstream.plans import history, observations, upkeep
+from plantstream.plans import history, observations, tags, upkeep
 
 CASES = [
     ("keyed_readings", history.history_readings, history.KEYED_READINGS_SQL, "sensor_events"),
@@ -20,6 +20,9 @@ CASES = [
     ("summary_stats", history.history_summary_stats, history.SUMMARY_STATS_SQL, "sensor_events"),
     ("clean_history", upkeep.clean_history_job, upkeep.CLEAN_HISTORY_SQL, "sensor_events"),
     ("tag_coverage", upkeep.tag_coverage, upkeep.TAG_COVERAGE_SQL, "sensor_events"),
+    ("late_tags", tags.late_tags, tags.LATE_TAGS_SQL, "sensor_events"),
+    ("tag_master", tags.tag_master_job, tags.TAG_MASTER_SQL, "sensor_events"),
+    ("hourly_averages", tags.hourly_averages_job, tags.HOURLY_AVERAGES_SQL, "sensor_events"),
     ("range_check", upkeep.range_check, upkeep.RANGE_CHECK_SQL, "sensor_events,tag_ranges"),
     ("tag_from_path", observations.tag_from_path, observations.TAG_FROM_PATH_SQL, "tag_file_lines"),
 ]
