@@ -8,7 +8,7 @@ threshold are confirmed on the full sets.
 Large groups are linked without comparing all their pairs. In each band, every set first meets the one
 that shares bands with most others, which is the likeliest original of all copies; those that it doesn't
 reach do the same among themselves. Then only the groups found so far are compared with each other. The
-shingles that a set shares with no other one bound its overlap with them, which spares most strays that.
+shingles that a set shares with no other group bound its overlap with them, which spares most sets that.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ MINIMA = BANDS * BAND_ROWS
 BITS = 2
 #: By how many standard deviations an estimate may fall short before a pair is dropped.
 MARGIN = 5
+#: Ids of texts that are sent to every executor at most, some 200 MB; more are joined by a shuffle of the texts.
+BROADCAST_IDS = 3_000_000
 _ODD_BITS = 0x5555555555555555
 
 
@@ -133,6 +135,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, id_column: str, text_column: s
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     ids = nodes.select("first").distinct()
+    if nodes.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     texts = texts.join(ids, texts["id"].eqNullSafe(ids["first"]), "left_semi")
     # Rows that repeat an id may hold other texts, and equal ones twice.
     found = with_text_columns(texts, "text", "node binary, shingles array<long>", compute, [])
@@ -146,17 +150,16 @@ def _overlap(one: Column, other: Column, percent: int) -> Column:
 
 
 def _with_bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members with their sets and how many shingles of these are common, that is, held by others too.
+    """Members with their sets and how many shingles of these are common, that is, held by other groups too.
 
-    No overlap is larger than that. Members that can't reach the percentage with any other are left out.
+    No overlap with a set of another group is larger than that. Members that can't reach the percentage with
+    any are left out, so groups that only share a passage are never compared set by set.
     """
-    held = sets.join(members.select("node").distinct(), "node", "left_semi")
-    single = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
-    own = single.groupBy("node").agg(F.count("*").alias("own"))
-    size = F.size("shingles").cast("long")
-    bounds = held.join(own, "node", "left").select(
-        "node", "shingles", size.alias("size"), (size - F.coalesce("own", F.lit(0))).alias("common"))
+    held = sets.join(members.select("node", F.xxhash64("node_root").alias("group")).distinct(), "node")
+    shingles = held.select("node", "group", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    common = shingles.join(shared, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
+    bounds = held.join(common, "node").select("node", "shingles", F.size("shingles").cast("long").alias("size"), "common")
     return members.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node")
 
 
