@@ -1,11 +1,9 @@
 """Pearson correlation matrices over numeric vectors, named columns or array columns.
 
-The matrix is computed by Spark ML's ``Correlation.corr``, a distributed
-aggregation whose per-task state is one d x d block; only the finished d x d
-matrix reaches the driver. The observations are first centred on their
-column means and divided by their columns' ranges (one ``Summarizer`` pass
-yields both), which keeps the sums of products accurate when a column's
-spread is small, against its mean or by itself.
+One pass finds each column's mean and range. In a second one, every task multiplies its centred and
+scaled observations, which keeps the sums of products accurate when a column's spread is small, against its
+mean or by itself. The products are added up row by row of the matrix, and its entries are written by
+tasks: the driver sees nothing but the means and ranges, so thousands of columns are no burden to it.
 
 Rules: the diagonal is 1.0; off the diagonal a pair is NULL when either
 column is constant over all observations (its minimum equals its maximum);
@@ -14,53 +12,62 @@ values are clipped to [-1, 1]. Fewer than two observations is an error.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Tasks that multiply at most, for each core; each of them sends a whole matrix of products.
+TASKS_PER_CORE = 3
+_ROWS_SENT = 64
 
-def _pearson_entries(vectors: DataFrame, col: str = "features") -> tuple[list[list[float | None]], int]:
-    """The d x d matrix (None where undefined) of an ``array<double>`` or vector column."""
-    v = vectors.select(array_to_vector(F.col(col)).alias("v")) \
-        if isinstance(vectors.schema[col].dataType, T.ArrayType) else vectors.select(F.col(col).alias("v"))
-    summary = v.select(Summarizer.metrics("count", "mean", "min", "max").summary(F.col("v")).alias("s")) \
+
+def _products(values: DataFrame, mean: np.ndarray, spread: np.ndarray) -> DataFrame:
+    """``(i, sums)``: for each column, the sums of its products with every column."""
+    d = len(mean)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros((d, d)), 0
+        for batch in batches:
+            x = (batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, d) - mean) / spread
+            total += x.T @ x
+            rows += batch.num_rows
+        for first in range(0, d if rows else 0, _ROWS_SENT):
+            part = total[first : first + _ROWS_SENT]
+            sums = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * d, pa.int32()), pa.array(part.ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(first, first + len(part)), pa.int32()), sums], ["i", "part"])
+
+    tasks = TASKS_PER_CORE * values.sparkSession.sparkContext.defaultParallelism
+    parts = values.coalesce(tasks).mapInArrow(run, "i int, part array<double>")
+    return parts.groupBy("i").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("part")))).alias("sums"))
+
+
+def correlation_matrix(vectors: DataFrame, col: str = "features") -> DataFrame:
+    """Long form ``(i int, j int, corr double)``: every ordered pair of positions, d * d rows.
+
+    ``col`` is an ``array<double>`` or vector column.
+    """
+    is_array = isinstance(vectors.schema[col].dataType, T.ArrayType)
+    values = vectors.select((F.col(col) if is_array else vector_to_array(F.col(col))).alias("v"))
+    summary = values.select(Summarizer.metrics("count", "mean", "min", "max").summary(array_to_vector(F.col("v"))).alias("s")) \
         .select("s.*").first()
     n = int(summary["count"]) if summary and summary["count"] is not None else 0
     if n < 2:
         raise ValueError(f"the correlation needs at least two observations, got {n}")
-    means = summary["mean"].toArray().tolist()
-    spreads = [float(hi - lo) or 1.0 for lo, hi in zip(summary["min"].toArray(), summary["max"].toArray())]
-    constant = [lo == hi for lo, hi in zip(summary["min"].toArray(), summary["max"].toArray())]
-    d = len(means)
-    mean_arr, spread_arr = (F.array(*[F.lit(float(x)) for x in xs]) for xs in (means, spreads))
-    centred = v.select(
-        array_to_vector(F.transform(vector_to_array(F.col("v")), lambda x, i: (x - mean_arr[i]) / spread_arr[i])).alias("c")
-    )
-    m = Correlation.corr(centred, "c", "pearson").first()[0].toArray()
-    out: list[list[float | None]] = []
-    for i in range(d):
-        row: list[float | None] = []
-        for j in range(d):
-            if i == j:
-                row.append(1.0)
-            elif constant[i] or constant[j] or not math.isfinite(m[i, j]):
-                row.append(None)
-            else:
-                row.append(max(-1.0, min(1.0, float(m[i, j]))))
-        out.append(row)
-    return out, d
-
-
-def correlation_matrix(vectors: DataFrame, col: str = "features") -> DataFrame:
-    """Long form ``(i int, j int, corr double)``: every ordered pair of positions, d * d rows."""
-    spark = vectors.sparkSession
-    mat, d = _pearson_entries(vectors, col)
-    rows = [(i, j, mat[i][j]) for i in range(d) for j in range(d)]
-    return spark.createDataFrame(rows, "i int, j int, corr double")
+    low, high = summary["min"].toArray(), summary["max"].toArray()
+    # A constant column has no correlation: its products are NaN.
+    sums = _products(values, summary["mean"].toArray(), np.where(low == high, np.nan, high - low))
+    squares = sums.agg(F.sort_array(F.collect_list(F.struct("i", F.get("sums", F.col("i")).alias("square")))).alias("squares"))
+    own, other = F.get("squares.square", F.col("i")), F.col("squares.square")
+    scaled = F.zip_with("sums", other, lambda both, square: both / F.sqrt(own) / F.sqrt(square))
+    corr = F.col("scaled")
+    return sums.crossJoin(F.broadcast(squares)).select("i", F.posexplode(scaled).alias("j", "scaled")).select("i", "j", F.when(F.col("i") == F.col("j"), 1.0).when(
+        F.abs(corr) < float("inf"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
 
 
 def named_correlation(table: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -69,10 +76,10 @@ def named_correlation(table: DataFrame, columns: list[str] | tuple[str, ...]) ->
     keep = F.lit(True)
     for c in cols:
         keep = keep & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    vec = table.where(keep).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
-    mat, d = _pearson_entries(vec)
-    rows = [(cols[i], cols[j], mat[i][j]) for i in range(d) for j in range(d)]
-    return table.sparkSession.createDataFrame(rows, "col_i string, col_j string, corr double")
+    vectors = table.where(keep).select(F.array(*[F.col(c).cast("double") for c in cols]).alias("features"))
+    names = F.array(*map(F.lit, cols))
+    return correlation_matrix(vectors).select(
+        F.get(names, F.col("i")).alias("col_i"), F.get(names, F.col("j")).alias("col_j"), "corr")
 
 
 def array_vectors(table: DataFrame, col: str, *, length: int | None = None) -> DataFrame:

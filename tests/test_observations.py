@@ -155,3 +155,14 @@ def test_tag_from_path_sql(spark, sf001):
 def test_correlation_sql(spark, request, scale, name, job, sql, table):
     root = request.getfixturevalue(scale)
     assert_same_rows(spark_frame(job(spark, root)), duck_frame(sql, root, (table,)), rel=0.0, abs_=1e-8)
+
+
+def test_correlation_of_many_columns(spark):
+    # Made-up columns, more than are sent at once.
+    wide = spark.range(300).select(F.transform(F.sequence(F.lit(1), F.lit(700)), lambda k: F.sin(k * F.col("id") + k)).alias("features"))
+    values = np.array([row.features for row in wide.collect()])
+    found = correlation.correlation_matrix(wide)
+    assert found.count() == 700 * 700
+    want = np.corrcoef(values, rowvar=False)
+    for row in found.where("i % 97 = 3 and j % 89 = 5").collect():
+        assert row.corr == pytest.approx(want[row.i, row.j], abs=1e-9)
