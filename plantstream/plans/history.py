@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plantstream import settings
 from plantstream.functions import payloads
+from plantstream.functions.timecols import floor_to
 from plantstream.operators import deviations, envelope, readings, series, stats
 from plantstream.plans import outputs
 from plantstream.sources.tables import read_table
@@ -75,10 +76,13 @@ def history_deviations_payload(spark: SparkSession, root: str) -> DataFrame:
 
 def history_stats_envelope(spark: SparkSession, root: str) -> DataFrame:
     """One JSON array of every tag's statistics payload per 120 s window, ``[]`` for empty windows."""
-    return envelope.envelopes(
-        history_stats_payload(spark, root),
-        size_ms=settings.STATS_WINDOW_MS, slide_ms=settings.STATS_SLIDE_MS,
-    )
+    size_ms, slide_ms = settings.STATS_WINDOW_MS, settings.STATS_SLIDE_MS
+    # The first and last window follow from the readings' times alone.
+    times = history_readings(spark, root).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    span = times.where("first is not null").select(
+        ((floor_to(F.col("first"), slide_ms) - F.lit(size_ms - slide_ms)) * 1000).alias("lo"),
+        (floor_to(F.col("last"), slide_ms) * 1000).alias("hi"))
+    return envelope.envelopes(history_stats_payload(spark, root), size_ms=size_ms, slide_ms=slide_ms, span=span)
 
 
 def history_arrival_lag(spark: SparkSession, root: str,
