@@ -27,8 +27,18 @@ TASKS_PER_CORE = 3
 _ROWS_SENT = 64
 
 
-def _products(values: DataFrame, mean: np.ndarray, spread: np.ndarray) -> DataFrame:
-    """``(i, sums)``: for each column, the sums of its products with every column."""
+def column_summary(values: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of observations in the array column ``v``, and the mean, minimum and maximum of each position."""
+    # Without a group, the summary of no rows is an error.
+    metrics = Summarizer.metrics("count", "mean", "min", "max").summary(array_to_vector(F.col("v")))
+    summary = values.groupBy(F.lit("all")).agg(metrics.alias("s")).select("s.*").first()
+    if summary is None:
+        return 0, np.empty(0), np.empty(0), np.empty(0)
+    return int(summary["count"]), *(summary[name].toArray() for name in ("mean", "min", "max"))
+
+
+def products(values: DataFrame, mean: np.ndarray, spread: np.ndarray) -> DataFrame:
+    """``(i, sums)``: for each column, the sums of its centred and scaled products with every column."""
     d = len(mean)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,14 +64,11 @@ def correlation_matrix(vectors: DataFrame, col: str = "features") -> DataFrame:
     """
     is_array = isinstance(vectors.schema[col].dataType, T.ArrayType)
     values = vectors.select((F.col(col) if is_array else vector_to_array(F.col(col))).alias("v"))
-    summary = values.select(Summarizer.metrics("count", "mean", "min", "max").summary(array_to_vector(F.col("v"))).alias("s")) \
-        .select("s.*").first()
-    n = int(summary["count"]) if summary and summary["count"] is not None else 0
+    n, mean, low, high = column_summary(values)
     if n < 2:
         raise ValueError(f"the correlation needs at least two observations, got {n}")
-    low, high = summary["min"].toArray(), summary["max"].toArray()
     # A constant column has no correlation: its products are NaN.
-    sums = _products(values, summary["mean"].toArray(), np.where(low == high, np.nan, high - low))
+    sums = products(values, mean, np.where(low == high, np.nan, high - low))
     squares = sums.agg(F.sort_array(F.collect_list(F.struct("i", F.get("sums", F.col("i")).alias("square")))).alias("squares"))
     own, other = F.get("squares.square", F.col("i")), F.col("squares.square")
     scaled = F.zip_with("sums", other, lambda both, square: both / F.sqrt(own) / F.sqrt(square))

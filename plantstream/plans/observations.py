@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstream.operators import correlation
+from plantstream.operators import correlation, monitor
 from plantstream.sources import csvlines
 from plantstream.sources.tables import read_table
 from plantstream.streaming.jobs import job_folder
@@ -52,6 +52,17 @@ def correlation_job(spark: SparkSession, root: str, *, strict: bool = False,
     return written.select(F.posexplode(F.split(F.rtrim(F.col("value"), F.lit("\n")), "\n")).alias("row_index", "line"))
 
 
+def process_monitor_job(spark: SparkSession, root: str, *, share: float = monitor.SHARE, output: str | None = None) -> DataFrame:
+    """``(source_file, line_no, t2, spe)``: how far each observation departs from the way the sensors usually move together.
+
+    The scores are written to ``output``, or to a new job folder, so that looking at them doesn't repeat the work.
+    """
+    output = output or job_folder(spark, "process-monitor")
+    observations = numeric_csv_scan(spark, root)
+    monitor.pattern_scores(observations, keep=("source_file", "line_no"), share=share).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def named_column_correlation(spark: SparkSession, root: str) -> DataFrame:
     """``(col_i, col_j, corr)`` over the four line-item measures."""
     return correlation.named_correlation(read_table(spark, root, "lineitem"), LINEITEM_MEASURES)
