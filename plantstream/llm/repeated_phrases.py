@@ -2,8 +2,8 @@
 
 Documents are dealt into shards. Each shard lists its distinct windows of words by hash, and partitions
 of the hash space tell every shard which of them start in a smaller document of another one. From
-these confirmed windows, and those that repeat within the shard, each shard compiles an automaton whose
-letters are words, and streams its documents through it. So a document passes one automaton only, which
+these confirmed windows, which two hashes of 80 bits in all identify between shards, and those that repeat within the shard, each shard compiles an automaton whose
+letters are words, and streams its documents through it. Within a shard, words are compared. So a document passes one automaton only, which
 holds no more than its shard, and a window that all documents share is sent once per shard.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from plantstream.llm.batches import shared_folder, sliced
-from plantstream.llm.words import NOT_SPACE, Words, hashed, phrases, words_of
+from plantstream.llm.words import NOT_SPACE, Words, hashed, mixed, phrases, words_of
 from plantstream.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -58,7 +58,7 @@ class Shard:
         order = np.lexsort((self.doc, grams[self.start]))
         ordered = grams[self.start][order]
         new = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
-        self.distinct, self.first = ordered[new], self.doc[order][new]
+        self.distinct, self.first, self.sample = ordered[new], self.doc[order][new], self.start[order][new]
         self.window = np.empty(len(order), np.int64)
         self.window[order] = np.cumsum(new) - 1
 
@@ -67,6 +67,10 @@ class Shard:
         edges = np.arange(1, count, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // count)
         return np.concatenate([[0], np.searchsorted(self.distinct, edges), [len(self.distinct)]])
 
+    def checks(self) -> np.ndarray:
+        """16 bits of another hash of each distinct window, which tell windows apart whose first hash is the same."""
+        return phrases(mixed(~self.hashes), self.size)[self.sample].astype(np.uint16)
+
     def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
         """True for each word under a window that also starts in a smaller document.
 
@@ -107,6 +111,22 @@ class Shard:
         return np.cumsum(covered[:-1]) > 0
 
 
+def later_windows(table: pa.Table) -> pa.Table:
+    """For each shard's windows in a part of the hash space, whether they also start in a smaller document of another shard."""
+    windows, first = ([_values(one) for one in table.column(name).to_pylist()] for name in ("windows", "first"))
+    checks = np.frombuffer(b"".join(table.column("checks").to_pylist()), np.uint16)
+    ends = np.cumsum([len(one) for one in windows])[:-1]
+    windows, first = np.concatenate(windows), np.concatenate(first).view(np.int64)
+    order = np.lexsort((first, checks, windows))
+    ordered, check = windows[order], checks[order]
+    new = np.append(True, (ordered[1:] != ordered[:-1]) | (check[1:] != check[:-1]))
+    later = np.empty(len(order), bool)
+    later[order] = first[order] > first[order][new][np.cumsum(new) - 1]
+    return pa.table({
+        "shard": table.column("shard"), "part": table.column("part"),
+        "later": pa.array([np.packbits(one).tobytes() for one in np.split(later, ends)], pa.binary())})
+
+
 def _kept(words: Words, removed: np.ndarray) -> list[str]:
     """The words of each text that stay, joined by blanks."""
     out = []
@@ -153,30 +173,18 @@ def remove_repeats(
         for batch in batches:
             for number, block in zip(*(column.to_pylist() for column in batch.columns)):
                 shard = Shard(block, window_words)
-                cuts = shard.parts(parts)
+                cuts, checks = shard.parts(parts), shard.checks()
                 full = np.flatnonzero(np.diff(cuts)).tolist()
                 ends = [(cuts[k], cuts[k + 1]) for k in full]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(full, pa.int32()), pa.array([number] * len(full), pa.int64()),
                     pa.array([_small(shard.distinct[a:b]) for a, b in ends], pa.binary()),
                     pa.array([_small(shard.first[a:b].astype(np.int64)) for a, b in ends], pa.binary()),
-                ], ["part", "shard", "windows", "first"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        windows, first = ([_values(one) for one in table.column(name).to_pylist()] for name in ("windows", "first"))
-        ends = np.cumsum([len(one) for one in windows])[:-1]
-        windows, first = np.concatenate(windows), np.concatenate(first).view(np.int64)
-        order = np.lexsort((first, windows))
-        ordered = windows[order]
-        new = np.append(True, ordered[1:] != ordered[:-1])
-        later = np.empty(len(order), bool)
-        later[order] = first[order] > first[order][new][np.cumsum(new) - 1]
-        return pa.table({
-            "shard": table.column("shard"), "part": table.column("part"),
-            "later": pa.array([np.packbits(one).tobytes() for one in np.split(later, ends)], pa.binary())})
-
-    told = shards.mapInArrow(tell, "part int, shard long, windows binary, first binary")
-    answers = told.groupBy("part").applyInArrow(compare, "shard long, part int, later binary").groupBy("shard").agg(
+                    pa.array([checks[a:b].tobytes() for a, b in ends], pa.binary()),
+                ], ["part", "shard", "windows", "first", "checks"])
+
+    told = shards.mapInArrow(tell, "part int, shard long, windows binary, first binary, checks binary")
+    answers = told.groupBy("part").applyInArrow(later_windows, "shard long, part int, later binary").groupBy("shard").agg(
         F.sort_array(F.collect_list(F.struct("part", "later"))).alias("answers"))
     schema = StructType([StructField("id", kind), *StructType.fromDDL("n_words long, n_removed long, kept string")])
 

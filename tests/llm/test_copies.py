@@ -7,6 +7,8 @@ import re
 from itertools import combinations
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -109,6 +111,16 @@ def test_repeated_passages(docs, monkeypatch, shard_bytes):
     assert len(found) == len(rows) and {(NO_ID if row[0] is None else row[0], *row[1:]) for row in found} == want
 
 
+def test_windows_with_one_hash_are_told_apart():
+    # Made-up windows of three shards: all have the same first hash, but only two the same second one.
+    def row(shard, doc, check):
+        values = (repeated_phrases._small(np.array([x], np.uint64)) for x in (7, doc))
+        return dict(zip(("windows", "first"), values), shard=shard, part=0, checks=np.array([check], np.uint16).tobytes())
+
+    found = repeated_phrases.later_windows(pa.Table.from_pylist([row(0, 3, 1), row(1, 1, 2), row(2, 5, 1)]))
+    assert [bool(one[0]) for one in found.column("later").to_pylist()] == [False, False, True]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert exact_dedup.mark_copies(none).isEmpty()
