@@ -56,18 +56,19 @@ def start_alarm_job(readings: DataFrame, ranges: DataFrame, folder: str, *, span
 
     def run(batch: DataFrame, number: int) -> None:
         spark, seen = batch.sparkSession, f"{folder}/seen"
-        batch = batch.groupBy("tag", "raised_ms").agg(F.max("overshoot").alias("overshoot")).persist()
+        batch = batch.persist()
         try:
-            touched = [row.span for row in batch.select(span.alias("span")).distinct().collect()]
+            touched = batch.agg(F.collect_set(span).alias("spans")).first().spans
             eventlog.append(batch, seen, span, F.lit(number))
         finally:
             batch.unpersist()
         for one in touched:
             eventlog.merge(spark, seen, SEEN, one, before=number, most=UNMERGED)
-        # Readings of one timestamp may have come in several micro-batches.
-        rows = eventlog.read(spark, seen, SEEN, touched).groupBy("tag", "raised_ms").agg(F.max("overshoot").alias("overshoot"))
-        rows = rows.withColumns({"span": span, "cleared_ms": F.lit(None).cast("long")})
-        eventlog.append(_runs(rows, "tag", "span"), f"{folder}/runs", F.col("span"), F.lit(number))
+        # One shuffle serves all that follows. Readings of one timestamp may have come in several micro-batches.
+        rows = eventlog.read(spark, seen, SEEN, touched).withColumn("span", span).repartition("tag", "span")
+        once = rows.groupBy("tag", "span", "raised_ms").agg(F.max("overshoot").alias("overshoot"))
+        runs = _runs(once.withColumn("cleared_ms", F.lit(None).cast("long")), "tag", "span")
+        eventlog.append(runs, f"{folder}/runs", F.col("span"), F.lit(number))
 
     return (watched.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**(trigger or {"processingTime": f"{settings.TRIGGER_MS} milliseconds"})).start())
