@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from plantstream.llm.batches import held_out, utf8, with_text_columns
 from plantstream.sources.tables import read_table
 
-#: Labelled texts for each language at most, and the bytes taken from the middle of each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 96, 400
-#: Symbols that are parsed in one lane; a phrase ends with its lane.
+#: Labelled texts for each language at most, and the characters learned from each.
+SAMPLE_TEXTS, SAMPLE_LENGTH = 96, 400
+#: Pieces that are taken from a longer text, evenly from its start to its end.
+SAMPLE_PIECES = 8
+#: Symbols of a long text that are parsed side by side with its others; phrases run on from one lane into the next.
 LANE = 1024
 UNKNOWN = "und"
 
@@ -91,25 +93,61 @@ class Languages:
             base += len(automaton)
         self.table = np.concatenate(tables).ravel().astype(np.int32 if 4 * base * width < 1 << 31 else np.int64)
 
-    def phrases(self, symbols: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """The phrases that each text needs in each language."""
+    def phrases(self, symbols: np.ndarray, cuts: np.ndarray, lane: int = LANE) -> np.ndarray:
+        """The phrases that each text needs in each language; ``lane`` changes the speed alone."""
         lengths = np.diff(cuts)
-        lanes = -(-lengths // LANE)
+        lanes = -(-lengths // lane)
         text = np.repeat(np.arange(len(lengths)), lanes)
-        begin = np.repeat(cuts[:-1], lanes) + LANE * (np.arange(lanes.sum()) - np.repeat(np.cumsum(lanes) - lanes, lanes))
-        size = np.minimum(LANE, np.repeat(cuts[1:], lanes) - begin)
-        order = np.argsort(-size, kind="stable")
-        begin, size, text = begin[order], size[order], text[order]
+        within = np.arange(lanes.sum()) - np.repeat(np.cumsum(lanes) - lanes, lanes)
+        begin = np.repeat(cuts[:-1], lanes) + lane * within
+        size = np.minimum(lane, np.repeat(cuts[1:], lanes) - begin)
         codes = self.code[symbols].astype(np.int32)
-        state = np.tile(np.array(self.roots, self.table.dtype)[:, None], len(begin))
-        count = np.ones((len(self.names), len(begin)), np.int32)
-        active = np.searchsorted(-size, -np.arange(LANE), side="left")
-        for step in range(int(size[0]) if len(size) else 0):
+        order = np.argsort(-size, kind="stable")
+        longest_first = begin[order]
+        start = np.tile(np.array(self.roots, self.table.dtype)[:, None], len(begin))
+        state, count = start.copy(), np.zeros((len(self.names), len(begin)), np.int32)
+        active = np.searchsorted(-size[order], -np.arange(lane), side="left")
+        for step in range(int(size.max()) if len(size) else 0):
             now = active[step]
-            found = self.table[state[:, :now] + codes[begin[:now] + step]]
+            found = self.table[state[:, :now] + codes[longest_first[:now] + step]]
             count[:, :now] += found & 3
             state[:, :now] = found >> 2
-        return np.stack([np.bincount(text, one, len(lengths)) for one in count], axis=1)
+        end, ended = np.empty_like(state), np.empty_like(count)
+        end[:, order], ended[:, order] = state, count
+        self._run_on(codes, begin, size, text, within > 0, start, end, ended)
+        return 1 + np.stack([np.bincount(text, one, len(lengths)) for one in ended], axis=1)
+
+    def _run_on(self, codes: np.ndarray, begin: np.ndarray, size: np.ndarray, text: np.ndarray, follows: np.ndarray,
+                start: np.ndarray, end: np.ndarray, count: np.ndarray) -> None:
+        """Begin each lane in the state in which the one before it ends, and correct its end and count.
+
+        Two parses of a lane mostly agree after a few symbols, and then for good. Where they don't, as in a text
+        of one repeated letter, its lanes are corrected one after the other.
+        """
+        every = False
+        while True:
+            behind = np.zeros(start.shape, bool)
+            behind[:, 1:] = follows[1:] & (start[:, 1:] != end[:, :-1])
+            language, at = np.nonzero(behind)
+            if not len(at):
+                return
+            if every:
+                _, first = np.unique(language * (text[-1] + 1) + text[at], return_index=True)
+                language, at = language[first], at[first]
+            every = True
+            old, new = start[language, at], end[language, at - 1]
+            start[language, at] = new
+            step = 0
+            while len(at):
+                symbol = codes[begin[at] + step]
+                before, after = self.table[old + symbol], self.table[new + symbol]
+                count[language, at] += (after & 3) - (before & 3)
+                old, new = before >> 2, after >> 2
+                step += 1
+                over = (step == size[at]) & (old != new)
+                end[language[over], at[over]] = new[over]
+                on = ~over & (old != new)
+                language, at, old, new = language[on], at[on], old[on], new[on]
 
 
 @lru_cache(maxsize=2)
@@ -120,11 +158,12 @@ def languages(samples: tuple[tuple[str, bytes], ...]) -> Languages:
 
 def learn_languages(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
-    texts: int = SAMPLE_TEXTS, text_bytes: int = SAMPLE_BYTES,
+    texts: int = SAMPLE_TEXTS, length: int = SAMPLE_LENGTH, pieces: int = SAMPLE_PIECES,
 ) -> tuple[tuple[str, bytes], ...]:
     """Labelled text of each language from at most so many rows, none of them held out.
 
-    Rows are taken by the hash of their id. Rows without text or language teach nothing; without any,
+    Texts of up to ``length`` characters are learned whole, and longer ones by ``pieces`` that lie evenly between
+    their start and end and have that length together. Rows are taken by the hash of their id. Rows without text or language teach nothing; without any,
     no language is learned.
     """
     labelled = docs.where(~held_out(id_column)).where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
@@ -135,9 +174,11 @@ def learn_languages(
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= texts).select("id")
     )
     ids = [row.id for row in chosen.collect()]
-    middle = F.greatest(F.lit(1), F.floor((F.char_length(text_column) - text_bytes) / 2).cast("int"))
-    rows = labelled.where(F.col(id_column).isin(ids)).select(
-        F.col(language_column), F.lower(F.substring(F.col(text_column), middle, F.lit(text_bytes)))).collect()
+    text, piece = F.col(text_column), length // pieces
+    spread = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda number: F.substring(
+        text, (1 + F.floor(number * (F.char_length(text) - piece) / max(1, pieces - 1))).cast("int"), F.lit(piece)))
+    learned = F.when(F.char_length(text) <= length, text).otherwise(F.array_join(spread, " "))
+    rows = labelled.where(F.col(id_column).isin(ids)).select(F.col(language_column), F.lower(learned)).collect()
     samples: dict[str, list[str]] = {}
     for language, text in sorted(rows):
         samples.setdefault(language, []).append(text)

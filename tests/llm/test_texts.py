@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,40 @@ def test_suffix_automaton_reads_all_substrings():
     assert not reads(b"aa") and not reads(b"cc")
 
 
+def _plain_phrases(text: bytes, sample: bytes) -> int:
+    """Longest matches one after the other; a symbol that the sample lacks is a phrase, and opens the next one."""
+    found, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in sample:
+            end += 1
+        found, at = found + 1, end
+    return found + (not text or text[-1:] not in sample)
+
+
+def test_phrases_match_plain_parsing():
+    draw = np.random.default_rng(5)
+    samples = (("a", b"abcabcaabbccaaa\0cab\0aaab"), ("b", bytes(draw.choice(list(b"abc\0"), 200).tolist())))
+    # Made-up texts; in the long ones of one letter, parses that begin at different places never meet.
+    texts = [b"", b"a", b"x", b"a" * 500, b"b" * 331 + b"x", b"ab" * 200] + [
+        bytes(draw.choice(list(b"abcx\0"), int(size), p=[.4, .3, .2, .02, .08]).tolist()) for size in draw.integers(0, 300, 40)]
+    model, cuts = language.Languages(samples), np.append(0, np.cumsum([len(text) for text in texts]))
+    symbols = np.frombuffer(b"".join(texts), np.uint8)
+    want = [[_plain_phrases(text, sample) for _, sample in samples] for text in texts]
+    for lane in (1, 2, 7, 64, 1024):
+        assert model.phrases(symbols, cuts, lane).tolist() == want
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts: a short one, and a long one whose words change from start to end.
+    words = " ".join(chr(97 + place // 40) * 9 for place in range(1000))
+    rows = [(place, ("short text", words)[place % 2], ("short", "long")[place % 2]) for place in range(30)]
+    learned = dict(language.learn_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string")))
+    assert set(learned["short"].split(b"\0")) == {b"short", b"text"}
+    # Eight places from the first word to the last.
+    assert set(learned["long"]) - {0} >= {97, 97 + 24} and len(set(learned["long"]) - {0}) >= 8
+
+
 def test_quality(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
