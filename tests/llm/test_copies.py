@@ -37,7 +37,10 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, fingerprint int").repartition(3)
 
 
-def test_exact_copies(docs):
+@pytest.mark.parametrize("part_rows", [1, exact_dedup.PART_ROWS])
+def test_exact_copies(docs, monkeypatch, part_rows):
+    # With parts of one document, every group is dealt to several tasks.
+    monkeypatch.setattr(exact_dedup, "PART_ROWS", part_rows)
     found = exact_dedup.mark_copies(docs).collect()
     assert len(found) == len(ROWS) and {row.doc.kept for row in found} == {"given"}
     groups: dict[str, list] = {}
