@@ -85,3 +85,11 @@ def test_outputs(spark, stats_size_ms):
         single = {(row.topic, row.window_start, row.tag): json.loads(row.value) for row in per_tag_messages(readings, ("deviations", "raw")).collect()}
         topics = [settings.OUTPUT_TOPICS[kind] for kind in ("deviations", "raw")]
         assert len(single) == sum(len(items) for topic in topics for items in found[topic].values())
+
+
+@pytest.mark.parametrize("kind", ["raw"])
+def test_series_text_is_not_shuffled(spark, kind):
+    """Readings are dealt to their 60 windows behind the last shuffle."""
+    readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
+    plan = output_messages(readings, (kind,))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")
