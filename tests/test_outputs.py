@@ -6,12 +6,14 @@ import json
 import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from plantstream import settings
 from plantstream.operators.readings import arrival_readings
-from plantstream.plans.outputs import output_messages, per_tag_messages
+from plantstream.plans.outputs import output_messages, per_tag_messages, read_topic_folders, write_topic_folders
 from test_deviations import exact_flags
 
 START = datetime(2024, 3, 4, 6, 0, tzinfo=timezone.utc)
@@ -93,3 +95,14 @@ def test_series_text_is_not_shuffled(spark, kind):
     readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
     plan = output_messages(readings, (kind,))._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_topic_folders(spark, scratch):
+    """Messages are large and much alike: they are packed tightly and not sorted by topic, which would spill them."""
+    readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
+    messages = output_messages(readings, ("raw", "summary"))
+    write_topic_folders(messages, scratch)
+    assert sorted(map(tuple, read_topic_folders(spark, scratch).collect())) == sorted(map(tuple, messages.collect()))
+    files = list(Path(scratch).glob("topic=*/*.parquet"))
+    assert files and {pq.ParquetFile(file).metadata.row_group(0).column(2).compression for file in files} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
