@@ -17,6 +17,7 @@ from plantstream.operators import readings, stats
 from plantstream.plans import messages as message_jobs
 from plantstream.plans import streams
 from plantstream.plans.outputs import output_messages
+from plantstream.sources import messages
 from plantstream.streaming import jobs, live
 
 FILES = 4
@@ -188,3 +189,23 @@ def test_preview_runs_over_every_batch(spark, scratch):
     q.stop()
     assert q.exception() is None
     assert sum(p["numInputRows"] for p in progress) == 20
+
+
+def test_ingest_decodes_once(spark, scratch, monkeypatch):
+    """The events and the quarantine of a micro-batch come from one decoding. The broken record is made up."""
+    calls = []
+
+    def counted(*args, _decode=messages.decode_frame, **kwargs):
+        calls.append(args)
+        return _decode(*args, **kwargs)
+    monkeypatch.setattr(messages, "decode_frame", counted)
+    monkeypatch.setattr(jobs, "decode_frame", counted, raising=False)
+    good = ('{"tagName": "a", "measurementType": "m", "tagId": "1", "tagType": "t", "train": "x", "processBlock": "b", '
+            '"timestamp": 5, "value": 2.5}')
+    batch = spark.createDataFrame([(0, n, None, text) for n, text in enumerate([good, "{'broken", None])],
+                                  "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string")
+    jobs.ingest_batches(f"{scratch}/events", f"{scratch}/quarantine")(batch, 0)
+    assert len(calls) == 1
+    assert [(r.tag_name, r.timestamp, r.value) for r in spark.read.parquet(f"{scratch}/events").collect()] == [("a", 5, 2.5)]
+    rejected = spark.read.parquet(f"{scratch}/quarantine").select("kafka_offset", "value").collect()
+    assert sorted(map(tuple, rejected)) == [(1, "{'broken"), (2, None)]
