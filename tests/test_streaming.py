@@ -209,3 +209,12 @@ def test_ingest_decodes_once(spark, scratch, monkeypatch):
     assert [(r.tag_name, r.timestamp, r.value) for r in spark.read.parquet(f"{scratch}/events").collect()] == [("a", 5, 2.5)]
     rejected = spark.read.parquet(f"{scratch}/quarantine").select("kafka_offset", "value").collect()
     assert sorted(map(tuple, rejected)) == [(1, "{'broken"), (2, None)]
+
+
+def test_partials_are_dealt_to_windows_behind_the_shuffle(spark):
+    rows = [("a", 1_000 * 37 * k, float(k * k % 7)) for k in range(20)] + [("b", 5, 1.0), ("b", 700_001, None)]
+    events = spark.createDataFrame(rows, "tag_name string, timestamp_ms bigint, value double")
+    found = jobs.watermarked_stats(events)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")
+    assert_same_rows(spark_frame(found), spark_frame(stats.summary_stats(readings.keyed_readings(events))))
