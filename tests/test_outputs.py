@@ -89,7 +89,7 @@ def test_outputs(spark, stats_size_ms):
         assert len(single) == sum(len(items) for topic in topics for items in found[topic].values())
 
 
-@pytest.mark.parametrize("kind", ["raw", "standardized"])
+@pytest.mark.parametrize("kind", ["raw", "normalized", "standardized"])
 def test_series_text_is_not_shuffled(spark, kind):
     """Readings are dealt to their 60 windows behind the last shuffle."""
     readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
