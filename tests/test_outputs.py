@@ -106,3 +106,12 @@ def test_topic_folders(spark, scratch):
     files = list(Path(scratch).glob("topic=*/*.parquet"))
     assert files and {pq.ParquetFile(file).metadata.row_group(0).column(2).compression for file in files} == {"ZSTD"}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("kind", ["raw", "standardized"])
+def test_writers_check_message_sizes_early(spark, scratch, kind):
+    """60 messages don't end up in one row group if they are larger than that; Parquet looks after 100 rows by default."""
+    readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
+    output_messages(readings, (kind,)).coalesce(1).write.mode("overwrite").option("parquet.block.size", 256).parquet(scratch)
+    [file] = Path(scratch).glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
