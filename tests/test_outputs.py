@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
@@ -115,3 +116,12 @@ def test_writers_check_message_sizes_early(spark, scratch, kind):
     output_messages(readings, (kind,)).coalesce(1).write.mode("overwrite").option("parquet.block.size", 256).parquet(scratch)
     [file] = Path(scratch).glob("*.parquet")
     assert pq.ParquetFile(file).metadata.num_row_groups > 1
+
+
+def test_topic_folders_store_large_repeats_once(spark, scratch):
+    """Neighbouring windows share most of their readings, so a message is mostly found again in the next one."""
+    text = random.Random(1).randbytes(1_250_000).hex()  # made up for the test, instead of a long list of readings
+    messages = spark.createDataFrame([("a", START, START, f"{k}{text}") for k in range(6)],
+                                     "topic string, window_start timestamp, window_end timestamp, value string").coalesce(1)
+    write_topic_folders(messages, scratch)
+    assert sum(file.stat().st_size for file in Path(scratch).glob("topic=a/*.parquet")) < len(text)
