@@ -14,6 +14,7 @@ import pytest
 
 from plantstream import settings
 from plantstream.operators.readings import arrival_readings
+from plantstream.plans import outputs
 from plantstream.plans.outputs import output_messages, per_tag_messages, read_topic_folders, write_topic_folders
 from test_deviations import exact_flags
 
@@ -125,3 +126,12 @@ def test_topic_folders_store_large_repeats_once(spark, scratch):
                                      "topic string, window_start timestamp, window_end timestamp, value string").coalesce(1)
     write_topic_folders(messages, scratch)
     assert sum(file.stat().st_size for file in Path(scratch).glob("topic=a/*.parquet")) < len(text)
+
+
+def test_topic_folders_have_bounded_row_groups(spark, scratch, monkeypatch):
+    """Readers take the text of a row group at once, however well it is compressed."""
+    monkeypatch.setattr(outputs, "GROUP_BYTES", 1 << 10)
+    readings = spark.createDataFrame([("a", 0, START, 1.0)], "tag string, timestamp long, ts timestamp, value double")
+    write_topic_folders(output_messages(readings, ("raw",)).coalesce(1), scratch)
+    [file] = Path(scratch).glob("topic=*/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
