@@ -6,13 +6,17 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
-
-#: Words that a worker remembers at most; then it forgets all and starts again.
-REMEMBERED = 800_000
-_MARKS = (".", ",")
+from string import punctuation
+
+#: Words that a worker remembers at most; those used since the last half of them are kept.
+REMEMBERED = 1_200_000
+#: First words and marks, which few texts have of their own.
+REMEMBERED_ALONE = 1 << 16
+_MARKS = frozenset(punctuation)
+_BEYOND_LATIN = re.compile("[^\x00-\xff]")
 _WORD_AHEAD = re.compile(r"(?= \S)")
 _OTHER_BLANK = re.compile(r"[ \n](?!\S)")
 
@@ -22,6 +26,35 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class WordIds(dict[str, bytes]):
+    """The ids of words; a word that isn't known yet is encoded and remembered.
+
+    ``alone`` encodes a word, behind ``blank`` where it needs one. ``older`` has words known before, to look up first.
+    """
+
+    def __init__(self, alone: Callable[[str], bytes], encode: Callable[[str], bytes], blank: str, older: dict[str, bytes]):
+        self.alone, self.encode, self.blank, self.older = alone, encode, blank, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            # Marks after a letter are tokens of their own, so the word before them is enough. Some letters beyond these
+            # end in a combining mark once they are normalized, which joins the marks.
+            stem = word.rstrip(punctuation) if word[-1:] in _MARKS else ""
+            if stem[-1:].isalpha() and stem[-1] < "\u0100":
+                ids = self[stem] + self.alone(word[len(stem):])
+            else:
+                # A line break stands for itself, not behind a blank.
+                ids = self.encode(word if word[:1] == "\n" else self.blank + word)
+        self[word] = ids
+        return ids
+
+    def renewed(self) -> WordIds:
+        """An empty table that takes over the words of this one as they are used."""
+        self.older = {}
+        return WordIds(self.alone, self.encode, self.blank, self)
+
+
 class Encoder:
     """Encodes texts without added special tokens; ids are little-endian unsigned 32-bit integers.
 
@@ -50,12 +83,11 @@ class Encoder:
             and not any(step["type"] in ("Prepend", "Strip") for step in (rules["normalizer"] or {}).get("normalizers", []))
         )
         self.by_word = self.keeps_blanks or bool(drops_blanks)
-        self.marks = dict(zip(_MARKS, self._whole(list(_MARKS))))
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.alone = lru_cache(REMEMBERED_ALONE)(self._ids)
+        self.later = WordIds(self.alone, self._ids, " " if self.keeps_blanks else "", {})
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", one.ids).tobytes() for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _words(self, text: str) -> list[str] | None:
         """The parts that are encoded separately: the first word, then each later one without its blank."""
@@ -64,7 +96,7 @@ class Encoder:
         if not self.keeps_blanks:
             # Upper and lower case have the same ids, and so has any white space. Only special strings
             # are told apart by case, so lower-casing must not make one.
-            if text.isascii():
+            if not _BEYOND_LATIN.search(text):
                 text = text.lower()
                 if any(token in text for token in self.special):
                     return None
@@ -74,38 +106,16 @@ class Encoder:
             return [first, *(word[1:] for word in later)]
         return text.replace("\n", " \n").split(" ")
 
-    def _known(self, known: dict[str, bytes], words: list[str], blank: str) -> list[bytes]:
-        """The ids of each word; new words are encoded once and remembered."""
-        found = list(map(known.get, words))
-        new = {word for word, ids in zip(words, found) if ids is None}
-        if new:
-            # A stop or comma after a letter is a token of its own, so the word before it is enough. Some other
-            # letters end in a combining mark once they are normalized, which joins the stop.
-            marked = [word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha() and word[-2:-1].isascii()]
-            plain = list(new.difference(marked).union(word[:-1] for word in marked).difference(known))
-            # A line break stands for itself, not behind a blank.
-            known.update(zip(plain, self._whole([word if word[:1] == "\n" else blank + word for word in plain])))
-            known.update([(word, known[word[:-1]] + self.marks[word[-1]]) for word in marked])
-            found = [known[word] if ids is None else ids for word, ids in zip(words, found)]
-        return found
+    def _encoded(self, text: str) -> bytes:
+        words = self._words(text)
+        if words is None:
+            return self._ids(text)
+        if len(self.later) > REMEMBERED // 2:
+            self.later = self.later.renewed()
+        return self.alone(words.pop(0)) + b"".join(map(self.later.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.first) + len(self.later) > REMEMBERED:
-            self.first.clear()
-            self.later.clear()
-        parts = [self._words(text) for text in texts]
-        split = [words for words in parts if words is not None]
-        first = iter(self._known(self.first, [words[0] for words in split], ""))
-        later = self._known(self.later, list(chain.from_iterable(words[1:] for words in split)), " " if self.keeps_blanks else "")
-        whole = iter(self._whole([text for text, words in zip(texts, parts) if words is None]))
-        out, at = [], 0
-        for words in parts:
-            if words is None:
-                out.append(next(whole))
-            else:
-                out.append(next(first) + b"".join(later[at : at + len(words) - 1]))
-                at += len(words) - 1
-        return out
+        return [self._encoded(text) for text in texts]
 
 
 @lru_cache(maxsize=2)

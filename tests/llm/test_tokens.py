@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from plantstream.llm import packing, token_counts, token_files
+from plantstream.llm import encoding, packing, token_counts, token_files
 from plantstream.llm.encoding import encoder, tokenizer_file
 from plantstream.llm.batches import shared_folder
 
@@ -18,7 +18,8 @@ from plantstream.llm.batches import shared_folder
 TEXTS = ["", " ", None, "  a  b \n c\t d <|endoftext|>  x", "a  b \n c\t d\n\n  e ", "é   x  <|endoftext|> y", " a", "É ́x",
          "It's Fine. it's, fine., ok.\nNext line,\nend.\n", "\n", "ŉ. ΑΣ. ½, x²,", "don't.\r\n\r\nStop , now .",
          "Upper <|ENDOFTEXT|> case", "mixed<|EndOfText|>.",
-         "ANKARA BELEDİYESİ. İ, Çankaya'nın İLİ., é. ñ,"]
+         "ANKARA BELEDİYESİ. İ, Çankaya'nın İLİ., é. ñ,",
+         "Ende*** ende, ÉCOLE!! école$$$, ¡olé!... 'l'été' x'); x' ²%% µ## ÿ. <=> a-b--\nc*** ***"]
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,19 @@ def test_encoder_equals_library(texts, name):
     assert encoder(tokenizer_file(name)).encode(given) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_in_use_are_remembered(monkeypatch, name):
+    monkeypatch.setattr(encoding, "REMEMBERED", 40)
+    one, encoded = encoding.Encoder(tokenizer_file(name)), []
+    encode = one.later.encode
+    one.later.encode = lambda word: encoded.append(word.strip()) or encode(word)
+    # Made-up words: one that all texts share, with and without marks, and new ones that fill the table again and again.
+    given = [f"first shared shared*** {' '.join(f'new{k}x{n}' for n in range(9))}" for k in range(30)]
+    assert one.encode(given) == [array("I", ids.ids).tobytes() for ids in one.library.encode_batch(given, add_special_tokens=False)]
+    assert encoded.count("shared") == 1 and len(encoded) == 1 + 30 * 9
+    assert len(one.later) + len(one.later.older) < 80
+
+
 def test_counts_of_spliced_chunks(texts):
     path = tokenizer_file("piece_bpe_32k.model")
     # Without a blank for long, the overlap must be widened.
