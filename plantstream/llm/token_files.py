@@ -136,7 +136,8 @@ def read_tokens(spark: SparkSession, path: str, wanted: list | None = None) -> D
                 ], schema.names)
 
     needed = ["start", "dictionary_hash", "n_tokens", "ends", "frames", "ids"]
-    return rows.join(starts, ["part", "row"]).select(*needed).mapInArrow(run, schema)
+    # A row holds many documents, so the places of all rows are small; the frames stay where they are read.
+    return rows.join(F.broadcast(starts), ["part", "row"]).select(*needed).mapInArrow(run, schema)
 
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
