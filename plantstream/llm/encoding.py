@@ -15,6 +15,8 @@ from string import punctuation
 REMEMBERED = 1_200_000
 #: First words and marks, which few texts have of their own.
 REMEMBERED_ALONE = 1 << 16
+#: How byte-level vocabularies write a blank.
+_BYTE_BLANK = "Ġ"
 _MARKS = frozenset(punctuation)
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
 _WORD_AHEAD = re.compile(r"(?= \S)")
@@ -84,11 +86,19 @@ class Encoder:
         )
         self.by_word = self.keeps_blanks or bool(drops_blanks)
         self.alone = lru_cache(REMEMBERED_ALONE)(self._ids)
-        self.later = WordIds(self.alone, self._ids, " " if self.keeps_blanks else "", {})
+        self.model = self.library.model
+        self.later = WordIds(self.alone, *((self._behind_blank, " ") if self.keeps_blanks else (self._ids, "")), {})
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _behind_blank(self, word: str) -> bytes:
+        """The ids of a word behind a blank or line break, for byte-level tokenizers."""
+        # ASCII letters are one piece that byte-level rules leave as it is but for the blank, so only the merging remains.
+        if word[:1] == " " and word.isascii() and word[1:].isalpha():
+            return array("I", [token.id for token in self.model.tokenize(_BYTE_BLANK + word[1:])]).tobytes()
+        return self._ids(word)
+
     def _words(self, text: str) -> list[str] | None:
         """The parts that are encoded separately: the first word, then each later one without its blank."""
         if not self.by_word or any(token in text for token in self.special):
