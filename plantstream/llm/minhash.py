@@ -9,10 +9,12 @@ Large groups are linked without comparing all their pairs. In each band, every s
 that shares bands with most others, which is the likeliest original of all copies; those that it doesn't
 reach do the same among themselves. Then only the groups found so far are compared with each other. The
 shingles that a set shares with no other group bound its overlap with them, which spares most sets that.
+Full sets are larger than their texts, so they are built only for sets with a likely partner.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from math import sqrt
 
@@ -160,7 +162,8 @@ def _with_bounds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     shared = shingles.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     common = shingles.join(shared, "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("common"))
     bounds = held.join(common, "node").select("node", "shingles", F.size("shingles").cast("long").alias("size"), "common")
-    return members.join(bounds.where(100 * F.col("common") >= percent * F.col("size")), "node")
+    # Written once for each set, not for each of its bands.
+    return members.join(checkpointed(bounds.where(100 * F.col("common") >= percent * F.col("size"))), "node")
 
 
 def _grouped(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
@@ -169,24 +172,40 @@ def _grouped(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
     return rows.join(group, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets overlap to so many percent."""
+    pairs = checkpointed(pairs.distinct())
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    one, other = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"in_{name}")) for name in ("a", "b"))
+    both = pairs.join(one, "a").join(other, "b")
+    return checkpointed(both.where(_overlap(F.col("in_a"), F.col("in_b"), percent)).select("a", "b"))
+
+
+def _prefixed(rows: DataFrame) -> DataFrame:
+    """The rows with a_ before every name."""
+    return rows.select([F.col(name).alias(f"a_{name}") for name in rows.columns])
+
+
+def _links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all sets which similar pairs connect.
 
-    members has a row (key, node, bits, others) for each band that a set shares with others.
+    members has a row (key, node, bits, others) for each band that a set shares with others; sets_of gives
+    the full sets of some nodes. They are only asked for where an estimate reaches the threshold.
     """
     enough = least_agreeing(percent)
-    one, other = (sets.select(F.col("node").alias(name), F.col("shingles").alias(f"in_{name}")) for name in ("a", "b"))
-    found, rest = [], members
+    found, rest, unmet = [], members, None
     while True:
         # Each band's likeliest original meets all others of the band that no earlier one has reached.
         met = rest.groupBy("node").agg(F.sum("others").alias("met"))
         first = rest.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node", "bits")).alias("main"))
         first = first.select("key", F.col("main.node").alias("main"), F.col("main.bits").alias("main_bits"))
-        rest = rest.join(first, "key").where("node <> main")
-        likely = rest.where(agreeing(F.col("bits"), F.col("main_bits")) >= enough)
-        pairs = likely.select(F.col("node").alias("a"), F.col("main").alias("b")).distinct()
-        new = checkpointed(pairs.join(one, "a").join(other, "b").where(_overlap(F.col("in_a"), F.col("in_b"), percent)).select("a", "b"))
-        if found and new.isEmpty():
+        rest = checkpointed(rest.join(first, "key").where("node <> main").withColumn(
+            "likely", agreeing(F.col("bits"), F.col("main_bits")) >= enough).drop("main_bits"))
+        new = _confirmed(rest.where("likely").select(F.col("node").alias("a"), F.col("main").alias("b")), sets_of, percent)
+        if unmet is None:
+            # The first original has met its whole band, so a band of two is done with.
+            unmet = rest = rest.where("others > 1")
+        elif new.isEmpty():
             break
         found.append(new)
         reached = new.select(F.col("a").alias("node"), F.col("b").alias("main"))
@@ -194,18 +213,20 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     links = reduce(DataFrame.unionAll, found)
     # In a band of several groups, all sets outside the largest are compared with those of other groups.
-    grouped = checkpointed(_grouped(members.select("key", "node", "bits"), links, "node"))
+    grouped = checkpointed(_grouped(unmet.select("key", "node", "bits"), links, "node"))
     largest = grouped.groupBy("key", "node_root").count().groupBy("key").agg(
         F.max(F.struct("count", "node_root"))["node_root"].alias("main_root"), F.count("*").alias("groups")).where("groups > 1")
-    rows = checkpointed(_with_bounds(grouped.join(largest, "key"), sets, percent).select(
-        "key", "bits", "size", "common", "shingles", F.col("node").alias("b"), F.col("node_root").alias("root"), "main_root"))
-    apart = rows.where("root <> main_root").select("key", *[F.col(name).alias(f"a_{name}") for name in rows.columns[1:]])
-    most = F.least("a_common", "common")
-    last = apart.join(rows, (apart["key"] == rows["key"]) & (F.col("a_root") != F.col("root"))
-                      & (agreeing(F.col("a_bits"), F.col("bits")) >= enough)
-                      & (100 * most >= percent * (F.col("a_size") + F.col("size") - most))
+    rows = checkpointed(grouped.join(largest.drop("groups"), "key"))
+    # Rows without any likely partner in another group go before the full sets come in.
+    outside, inside = rows.where("node_root <> main_root"), rows.where("node_root = main_root")
+    likely = ((F.col("a_key") == F.col("key")) & (F.col("a_node_root") != F.col("node_root"))
+              & (agreeing(F.col("a_bits"), F.col("bits")) >= enough))
+    rows = checkpointed(outside.join(_prefixed(rows), likely, "left_semi").unionAll(inside.join(_prefixed(outside), likely, "left_semi")))
+    rows = _with_bounds(rows, sets_of(rows.select("node").distinct()), percent)
+    apart, most = _prefixed(rows.where("node_root <> main_root")), F.least("a_common", "common")
+    last = apart.join(rows, likely & (100 * most >= percent * (F.col("a_size") + F.col("size") - most))
                       & _overlap(F.col("a_shingles"), F.col("shingles"), percent))
-    return checkpointed(links.unionAll(last.select(F.col("a_b").alias("a"), "b").distinct()))
+    return checkpointed(links.unionAll(last.select(F.col("a_node").alias("a"), F.col("node").alias("b")).distinct()))
 
 
 def similar_texts(
@@ -224,15 +245,17 @@ def similar_texts(
     """
     rows = checkpointed(_signatures(docs, id_column, text_column, shingle_words))
     some = rows.where("node is not null")
-    first = some.groupBy("node").agg(F.min("id").alias("first"))
+    first = checkpointed(some.groupBy("node").agg(F.min("id").alias("first")))
     bands = some.select("node", "bands").distinct().select("node", F.explode("bands").alias("key"))
     shared = bands.groupBy("key").agg((F.count("*") - 1).alias("others")).where("others > 0")
     members = checkpointed(bands.join(shared, "key"))
-    nodes = checkpointed(first.join(members.select("node").distinct(), "node", "left_semi"))
-    signed = some.join(nodes, "node", "left_semi").select("node", "bits").distinct()
+    signed = some.join(members.select("node").distinct(), "node", "left_semi").select("node", "bits").distinct()
     members = checkpointed(members.join(signed, "node"))
-    sets = _full_sets(docs, nodes, id_column, text_column, shingle_words)
-    group = components(_links(members, sets, percent))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        return _full_sets(docs, checkpointed(first.join(nodes, "node", "left_semi")), id_column, text_column, shingle_words)
+
+    group = components(_links(members, sets_of, percent))
     lowest = group.join(first, "node").groupBy("root").agg(F.min("first").alias("lowest"))
     group = group.join(lowest, "root").select("node", "lowest")
     found = first.join(group, "node", "left").select("node", F.coalesce("lowest", "first").alias("component_id"))

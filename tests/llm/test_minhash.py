@@ -70,6 +70,18 @@ def test_copies_of_one_original(spark):
     assert minhash.similar_texts(df.limit(0)).collect() == []
 
 
+def test_full_sets_only_of_likely_partners(spark, monkeypatch):
+    """Texts that share bands by chance, with two fifths of their shingles in common, are told apart by estimates."""
+    asked, build = [], minhash._full_sets
+    monkeypatch.setattr(minhash, "_full_sets", lambda docs, nodes, *rest: asked.append(nodes.count()) or build(docs, nodes, *rest))
+    passage = " ".join(f"p{k}" for k in range(400))
+    rows = [(key, passage + "".join(f" w{key}-{k}" for k in range(300))) for key in range(30)]
+    rows += [(30, rows[0][1] + " more")]
+    got = minhash.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.component_id for row in got) == [0, *range(30)]
+    assert 2 <= max(asked) < 10
+
+
 @pytest.mark.parametrize("share", [0.5, 0.8, 0.95])
 def test_estimates(spark, share):
     """Agreeing bits, less those that agree by chance, tell how far two sets overlap."""
